@@ -14,7 +14,7 @@ Quiet ticks count in ``n``.  A series may also continue from a saved state
 
 The series is computed sparsely: only ticks holding mentions, plus one zero
 seed per subject at the start of every block of ticks, are aggregated and
-ordered.  A running sum within each ``(subject, block)`` window partition plus
+ordered, and checkpointed to the shared folder.  A running sum within each ``(subject, block)`` window partition plus
 the total of all earlier blocks of that subject gives ``sum(n)``, so no
 subject is ever one single window partition and the rows per partition are
 bounded by the block length.  Each sparse row is then expanded over the quiet
@@ -89,6 +89,10 @@ def continue_means(events: DataFrame, state: DataFrame, keys: list[str], last: i
     sparse = (inside.unionByName(seeds).groupBy(*keys, "tick").agg(F.sum("mentions").alias("mentions"))
               .join(F.broadcast(subj), keys)
               .withColumn("_block", F.floor((F.col("tick") - start) / F.col("_size")).cast("bigint")))
+    # The sparse counts are small (subjects x active ticks) and read twice
+    # below; checkpointing them runs the scan of the feed once and cuts the
+    # lineage back to it.
+    sparse = sparse.checkpoint(eager=True)
 
     local_w = Window.partitionBy(*keys, "_block").orderBy("tick")
     running = sparse.select(

@@ -20,12 +20,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    A large table arrives in many file splits and is left alone.  A small one
+    stored as a single row group would otherwise put all the per-row text work
+    of a job into one task; a round-robin repartition of its (filtered and
+    pruned) rows spreads it at the cost of one small shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_statuses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "statuses")
+    return spread(read_table(spark, root, "statuses"))
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_payloads")
+    return spread(read_table(spark, root, "feed_payloads"))
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +78,14 @@ class Tables:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 
+    @property
+    def statuses(self) -> DataFrame:
+        return read_statuses(self.spark, self.root)
+
+    @property
+    def feed_payloads(self) -> DataFrame:
+        return read_feed(self.spark, self.root)
+
     @property
     def catalog(self) -> DataFrame:
         return read_catalog(self.spark, self.root)
