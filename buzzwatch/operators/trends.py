@@ -66,14 +66,16 @@ def fresh_state(subjects: DataFrame, origin: int) -> DataFrame:
 
 
 def continue_means(events: DataFrame, state: DataFrame, keys: list[str], last: int, mode: str = "delta",
-                   dense: bool = True) -> DataFrame:
+                   dense: bool = True, emit_from: int | None = None) -> DataFrame:
     """Running means per subject for ticks ``t0 + 1`` to ``last``.
 
     ``events`` holds ``keys``, ``tick`` and ``mentions`` (raw rows of weight 1
     or pre-counted rows); events at or before a subject's ``t0`` are ignored.
     ``state`` holds one row per subject: ``keys``, ``s0``, ``n0``, ``t0``; it is
     as small as the number of subjects and is broadcast.  With
-    ``dense=False`` only ticks holding mentions are returned.
+    ``dense=False`` only ticks holding mentions are returned.  With
+    ``emit_from`` only ticks from that one on are returned (the sums still
+    count every earlier tick); the dense expansion then skips the rest.
     """
     start = F.col("t0") + 1
     span = F.lit(last) - F.col("t0")
@@ -108,11 +110,16 @@ def continue_means(events: DataFrame, state: DataFrame, keys: list[str], last: i
     if dense:
         block_end = F.least(start + (F.col("_block") + 1) * F.col("_size"), F.lit(last + 1))
         stop = F.coalesce(F.col("_next"), block_end) - 1
+        first = F.col("tick") if emit_from is None else F.greatest(F.col("tick"), F.lit(emit_from))
+        if emit_from is not None:
+            summed = summed.where(stop >= F.lit(emit_from))
         rows = summed.select(*keys, "s0", "n0", "t0", "_sum", F.col("tick").alias("_src"),
-                             F.col("mentions").alias("_x"), F.explode(F.sequence(F.col("tick"), stop)).alias("tick"))
+                             F.col("mentions").alias("_x"), F.explode(F.sequence(first, stop)).alias("tick"))
         mentions = F.when(F.col("tick") == F.col("_src"), F.col("_x")).otherwise(F.lit(0).cast("bigint"))
     else:
         rows = summed.where(F.col("mentions") > 0)
+        if emit_from is not None:
+            rows = rows.where(F.col("tick") >= F.lit(emit_from))
         mentions = F.col("mentions")
     ticks = F.col("n0") + (F.col("tick") - F.col("t0"))
     curr = F.col("_sum") / ticks
@@ -124,13 +131,13 @@ def continue_means(events: DataFrame, state: DataFrame, keys: list[str], last: i
 
 
 def running_means(events: DataFrame, subjects: DataFrame, keys: list[str], origin: int, last: int,
-                  mode: str = "delta", dense: bool = True) -> DataFrame:
+                  mode: str = "delta", dense: bool = True, emit_from: int | None = None) -> DataFrame:
     """Running mean and increase rate per subject and tick from ``origin`` to ``last``.
 
     ``subjects`` lists every subject (key columns only), so that a subject
     without any mention still gets its all-zero series.
     """
-    return continue_means(events, fresh_state(subjects, origin), keys, last, mode, dense)
+    return continue_means(events, fresh_state(subjects, origin), keys, last, mode, dense, emit_from)
 
 
 def dense_counts(events: DataFrame, subjects: DataFrame, keys: list[str], origin: int, last: int,

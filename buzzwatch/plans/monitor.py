@@ -127,16 +127,16 @@ class Monitor:
     def product_events(self) -> DataFrame:
         return self.hits.select("product_id", "tick", F.lit(1).alias("mentions"))
 
-    def brand_rates(self, dense: bool = True) -> DataFrame:
+    def brand_rates(self, dense: bool = True, emit_from: int | None = None) -> DataFrame:
         first, last = self.tick_range
         rates = trends.running_means(self.brand_events(), self._brand_subject(), ["subject"], first, last,
-                                     self.options.rate_mode, dense)
+                                     self.options.rate_mode, dense, emit_from)
         return rates.drop("subject")
 
-    def product_rates(self, dense: bool = True) -> DataFrame:
+    def product_rates(self, dense: bool = True, emit_from: int | None = None) -> DataFrame:
         first, last = self.tick_range
         return trends.running_means(self.product_events(), self.watched.select("product_id"), ["product_id"],
-                                    first, last, self.options.rate_mode, dense)
+                                    first, last, self.options.rate_mode, dense, emit_from)
 
     def brand_counts(self) -> DataFrame:
         first, last = self.tick_range
@@ -149,16 +149,17 @@ class Monitor:
                                    first, last, self.options.seconds)
 
     # --------------------------------------------------------------- alerts
-    def brand_alerts(self) -> DataFrame:
-        return alerts.fire_brand_rules(self.brand_rates(), rules.brand_rules(self.rules_table),
+    def brand_alerts(self, emit_from: int | None = None) -> DataFrame:
+        return alerts.fire_brand_rules(self.brand_rates(emit_from=emit_from), rules.brand_rules(self.rules_table),
                                        self.options.stamp, self.options.seconds)
 
-    def product_alerts(self) -> DataFrame:
-        return alerts.fire_product_rules(self.product_rates(), rules.product_rules(self.rules_table),
-                                         self.options.scoped, self.options.stamp, self.options.seconds)
+    def product_alerts(self, emit_from: int | None = None) -> DataFrame:
+        return alerts.fire_product_rules(self.product_rates(emit_from=emit_from),
+                                         rules.product_rules(self.rules_table), self.options.scoped,
+                                         self.options.stamp, self.options.seconds)
 
-    def notifications(self) -> DataFrame:
-        return self.brand_alerts().unionByName(self.product_alerts())
+    def notifications(self, emit_from: int | None = None) -> DataFrame:
+        return self.brand_alerts(emit_from).unionByName(self.product_alerts(emit_from))
 
     def brand_alerts_as_of(self, edits: DataFrame) -> DataFrame:
         history = rules.threshold_history(self.rules_table, edits)

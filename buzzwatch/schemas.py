@@ -124,4 +124,12 @@ NOTIFICATIONS = _struct(
     ("product_id", LongType()),
 )
 
+TICK_COUNTS = _struct(
+    ("tick", LongType()),
+    ("tick_start", TimestampType()),
+    ("statuses", LongType()),
+    ("en_es", LongType()),
+    ("brand", LongType()),
+)
+
 TOKENS = ArrayType(StringType())
