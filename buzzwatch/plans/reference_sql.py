@@ -103,11 +103,11 @@ def _hits_ctes(clean: bool = False, ignore_case: bool = False, multiline: bool =
 
 def _names_ctes(multiline: bool = False) -> list[str]:
     single = "" if multiline else f" AND NOT regexp_matches(text, '{_EOL}')"
-    posts = (f"posts AS (SELECT status_id, created_at, text, {_wrap(_lower('text'))} AS wt "
+    posts = (f"posts AS (SELECT status_id, created_at, received_at, text, {_wrap(_lower('text'))} AS wt "
              f"FROM en_es WHERE text IS NOT NULL{single})")
     names = (f"names AS (SELECT product_id, {_norm('name')} AS nn FROM product_catalog WHERE name IS NOT NULL)")
     needles = f"needles AS (SELECT product_id, {_wrapped_term('nn')} AS needle FROM names)"
-    matches = ("matches AS (SELECT p.status_id, p.created_at, p.text, n.product_id FROM posts p "
+    matches = ("matches AS (SELECT p.status_id, p.created_at, p.received_at, p.text, n.product_id FROM posts p "
                "JOIN needles n ON contains(p.wt, n.needle))")
     return [_EN_ES, posts, names, needles, matches]
 
@@ -325,3 +325,41 @@ BRAND_ALERTS_RULE_HISTORY_SQL = _with(*_brand_rates_ctes(), _BRAND_RULES, _HISTO
     f"AND (h.valid_from IS NULL OR h.valid_from <= to_timestamp((r.tick + 1) * 5)) "
     f"AND (h.valid_to IS NULL OR to_timestamp((r.tick + 1) * 5) < h.valid_to) "
     "WHERE h.threshold IS NOT NULL AND h.threshold <= r.rate")
+
+_MONITOR_TABLES = (("brand_mentions", BRAND_MENTIONS_SQL), ("product_mentions", PRODUCT_MENTIONS_SQL),
+                   ("notifications", NOTIFICATIONS_SQL))
+MONITOR_BATCH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in _MONITOR_TABLES)
+
+NOTIFICATIONS_BACKFILL_SQL = (
+    f"SELECT * FROM (SELECT *, CAST({_tick_start('tick', 5)} AS DATE) AS day FROM ({NOTIFICATIONS_SQL})) "
+    "WHERE day IN (DATE '2026-03-04', DATE '2026-03-05')")
+
+MENTION_UPSERT_SQL = _with(*_brand_ctes("whole"), *_names_ctes(False)[1:]) + (
+    "SELECT status_id, subject, any_value(product_id) AS product_id, min(received_at) AS first_received, "
+    "arg_min(text, received_at) AS text FROM ("
+    "SELECT status_id, 'brand' AS subject, NULL::BIGINT AS product_id, received_at, text FROM brand UNION ALL "
+    "SELECT status_id, 'product:' || CAST(product_id AS VARCHAR), product_id, received_at, text FROM matches) "
+    "GROUP BY status_id, subject")
+
+RESUME_RATES_FROM_STATE_SQL = _with(*_brand_ctes("whole"), *_hits_ctes()[1:]) + f""",
+subjects AS (SELECT 'brand' AS subject_key UNION ALL SELECT 'product:' || CAST(product_id AS VARCHAR) FROM watched),
+latest AS (SELECT max(last_tick) AS t FROM trend_state),
+st AS (SELECT s.subject_key, coalesce(v.mention_sum, 0) AS s0, coalesce(v.tick_count, 0) AS n0,
+              coalesce(v.last_tick, (SELECT t FROM latest)) AS t0
+       FROM subjects s LEFT JOIN trend_state v ON v.subject_key = s.subject_key),
+bounds AS (SELECT max({_tick('created_at', 5)}) AS l FROM statuses),
+events AS (SELECT 'brand' AS subject_key, {_tick('created_at', 5)} AS tick FROM brand
+           UNION ALL SELECT 'product:' || CAST(product_id AS VARCHAR), tick FROM hits),
+spine AS (SELECT st.*, unnest(generate_series(t0 + 1, l)) AS tick FROM st, bounds WHERE t0 < l),
+counts AS (SELECT subject_key, tick, count(*) AS x FROM events GROUP BY ALL),
+filled AS (SELECT sp.subject_key, sp.tick, CAST(coalesce(c.x, 0) AS BIGINT) AS mentions, s0, n0, t0
+           FROM spine sp LEFT JOIN counts c ON c.subject_key = sp.subject_key AND c.tick = sp.tick),
+sums AS (SELECT *, CAST(s0 + sum(mentions) OVER (PARTITION BY subject_key ORDER BY tick ROWS BETWEEN UNBOUNDED
+                PRECEDING AND CURRENT ROW) AS BIGINT) AS mention_sum, n0 + (tick - t0) AS ticks FROM filled),
+means AS (SELECT *, mention_sum / ticks AS curr_mean,
+                 CASE WHEN tick = t0 + 1 THEN (CASE WHEN n0 = 0 THEN 0.0 ELSE s0 / n0 END)
+                      ELSE (mention_sum - mentions) / (ticks - 1) END AS prev_mean FROM sums)
+SELECT subject_key, tick, mentions, mention_sum, ticks, prev_mean, curr_mean,
+       CASE WHEN prev_mean = 0 THEN 0.0 ELSE (curr_mean - prev_mean) * 100 END AS rate FROM means
+"""
