@@ -1,59 +1,33 @@
-"""Order-insensitive comparison of result rows from Spark and DuckDB."""
-
-from __future__ import annotations
-
-import datetime as dt
-import math
-from collections import Counter
-
-import pandas as pd
+"""Order-insensitive comparison of a Spark result with rows computed by DuckDB.
 
+The Spark rows are handed to DuckDB as an Arrow table and both sides are
+compared as multisets with ``EXCEPT ALL`` in each direction, so repeated rows
+must repeat equally often and doubles must be equal bit for bit.
+"""
 
-def _value(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        if pd.isna(v):
-            return None
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, dt.date):
-        return dt.datetime(v.year, v.month, v.day)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_value(x) for x in v)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> Counter:
-    data = frame[columns]
-    return Counter(tuple(_value(v) for v in row) for row in data.itertuples(index=False, name=None))
-
+from __future__ import annotations
 
-def spark_rows(df, columns: list[str]) -> Counter:
-    return rows_of(df.select(*columns).toPandas(), columns)
+import duckdb
+from pyspark.sql import DataFrame
 
 
-def duck_rows(con, sql: str, columns: list[str]) -> Counter:
-    return rows_of(con.sql(sql).df(), columns)
+def _quoted(columns: list[str]) -> str:
+    return ", ".join(f'"{c}"' for c in columns)
 
 
-def assert_same(actual: Counter, expected: Counter, label: str = "") -> None:
-    missing = expected - actual
-    extra = actual - expected
+def assert_same_rows(con: duckdb.DuckDBPyConnection, actual: DataFrame, expected_sql: str, columns: list[str],
+                     label: str = "") -> None:
+    table = actual.select(*columns).toArrow()
+    con.register("actual_rows", table)
+    cols = _quoted(columns)
+    con.execute(f"CREATE OR REPLACE TEMP TABLE expected_rows AS SELECT {cols} FROM ({expected_sql})")
+    missing_sql = f"SELECT {cols} FROM expected_rows EXCEPT ALL SELECT {cols} FROM actual_rows"
+    extra_sql = f"SELECT {cols} FROM actual_rows EXCEPT ALL SELECT {cols} FROM expected_rows"
+    missing = con.execute(f"SELECT count(*) FROM ({missing_sql})").fetchall()[0][0]
+    extra = con.execute(f"SELECT count(*) FROM ({extra_sql})").fetchall()[0][0]
     if missing or extra:
-        sample_m = list(missing.items())[:5]
-        sample_e = list(extra.items())[:5]
-        raise AssertionError(
-            f"{label}: {sum(missing.values())} rows missing, {sum(extra.values())} extra "
-            f"(of {sum(expected.values())} expected)\nmissing: {sample_m}\nextra: {sample_e}")
+        expected_n = con.execute("SELECT count(*) FROM expected_rows").fetchall()[0][0]
+        sample_m = con.execute(f"{missing_sql} LIMIT 5").fetchall()
+        sample_e = con.execute(f"{extra_sql} LIMIT 5").fetchall()
+        raise AssertionError(f"{label}: {missing} rows missing, {extra} extra (of {expected_n} expected)\n"
+                             f"missing: {sample_m}\nextra: {sample_e}")
