@@ -254,6 +254,10 @@ def brand_alerts_rule_history(spark: SparkSession, root: str) -> DataFrame:
     return Monitor.from_tables(spark, root).brand_alerts_as_of(Tables(spark, root).rule_edits)
 
 
+def notifications_rule_history(spark: SparkSession, root: str) -> DataFrame:
+    return Monitor.from_tables(spark, root).notifications_as_of(Tables(spark, root).rule_edits)
+
+
 def alert_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize_alerts(Monitor.from_tables(spark, root).notifications())
 

@@ -170,3 +170,6 @@ class Monitor:
         history = rules.threshold_history(self.rules_table, edits)
         return alerts.fire_product_rules_as_of(self.product_rates(), rules.product_rules(self.rules_table), history,
                                                self.options.stamp, self.options.seconds)
+
+    def notifications_as_of(self, edits: DataFrame) -> DataFrame:
+        return self.brand_alerts_as_of(edits).unionByName(self.product_alerts_as_of(edits))

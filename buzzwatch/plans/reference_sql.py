@@ -318,13 +318,29 @@ _HISTORY = (
 
 RULE_THRESHOLDS_ASOF_SQL = "WITH " + _HISTORY + " SELECT rule_id, edit_id, valid_from, valid_to, threshold FROM history"
 
-BRAND_ALERTS_RULE_HISTORY_SQL = _with(*_brand_rates_ctes(), _BRAND_RULES, _HISTORY) + (
-    "SELECT 'BrandNotification' AS type, r.rate AS percentage_exceeded, b.rule_id AS brand_rule_id, "
-    "NULL::VARCHAR AS product_rule_id, NULL::TIMESTAMP AS moment, r.tick, NULL::BIGINT AS product_id "
-    "FROM rates r JOIN brand_rules b ON TRUE JOIN history h ON h.rule_id = b.rule_id "
-    f"AND (h.valid_from IS NULL OR h.valid_from <= to_timestamp((r.tick + 1) * 5)) "
-    f"AND (h.valid_to IS NULL OR to_timestamp((r.tick + 1) * 5) < h.valid_to) "
-    "WHERE h.threshold IS NOT NULL AND h.threshold <= r.rate")
+def _as_of_fire(kind: str) -> str:
+    """Rate rows joined with the threshold interval holding at each tick's end, where it fires."""
+    end = "to_timestamp((r.tick + 1) * 5)"
+    if kind == "brand":
+        head = ("SELECT 'BrandNotification' AS type, r.rate AS percentage_exceeded, b.rule_id AS brand_rule_id, "
+                "NULL::VARCHAR AS product_rule_id, NULL::TIMESTAMP AS moment, r.tick, NULL::BIGINT AS product_id "
+                "FROM b_rates r JOIN brand_rules b ON TRUE")
+    else:
+        head = ("SELECT 'ProductNotification' AS type, r.rate AS percentage_exceeded, NULL::VARCHAR AS brand_rule_id, "
+                "b.rule_id AS product_rule_id, NULL::TIMESTAMP AS moment, r.tick, r.product_id "
+                "FROM rates r JOIN product_rules b ON TRUE")
+    return (f"{head} JOIN history h ON h.rule_id = b.rule_id "
+            f"AND (h.valid_from IS NULL OR h.valid_from <= {end}) AND (h.valid_to IS NULL OR {end} < h.valid_to) "
+            "WHERE h.threshold IS NOT NULL AND h.threshold <= r.rate")
+
+
+BRAND_ALERTS_RULE_HISTORY_SQL = (_with(*_brand_rates_ctes(prefix="b_"), _BRAND_RULES, _HISTORY)
+                                 + _as_of_fire("brand"))
+
+NOTIFICATIONS_RULE_HISTORY_SQL = (
+    _with(*_product_rates_ctes(), *_brand_rates_ctes(prefix="b_", with_posts=False), _BRAND_RULES, _HISTORY)
+    + _as_of_fire("brand") + " UNION ALL " + _as_of_fire("product"))
+
 
 _MONITOR_TABLES = (("brand_mentions", BRAND_MENTIONS_SQL), ("product_mentions", PRODUCT_MENTIONS_SQL),
                    ("notifications", NOTIFICATIONS_SQL))
