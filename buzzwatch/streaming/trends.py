@@ -30,6 +30,9 @@ from buzzwatch.operators.trends import continue_means
 from buzzwatch.streaming.batches import VersionedState
 
 SUBJECT = "subject"
+PENDING_SCHEMA = "subject string, tick bigint, mentions bigint"
+TREND_SCHEMA = "subject string, s0 bigint, n0 bigint, t0 bigint"
+FRONTIER_SCHEMA = "received_us bigint, closed bigint"
 
 
 def closed_through(received_micros: int, seconds: int = TICK_SECONDS, lateness: int = LATENESS_SECONDS) -> int:
@@ -76,16 +79,16 @@ class TrendStream:
     def _initial(self) -> tuple[DataFrame, DataFrame, int | None, int]:
         trend = self.subjects.select(SUBJECT, F.lit(0).cast("bigint").alias("s0"), F.lit(0).cast("bigint").alias("n0"),
                                      F.lit(self.origin - 1).cast("bigint").alias("t0"))
-        pending = self.spark.createDataFrame([], "subject string, tick bigint, mentions bigint")
+        pending = self.spark.createDataFrame([], PENDING_SCHEMA)
         return trend, pending, None, self.origin - 1
 
     def _load(self, batch_id: int) -> tuple[DataFrame, DataFrame, int | None, int]:
         version = self.state.latest_before(batch_id)
         if version is None:
             return self._initial()
-        front = self.state.read("frontier", version).first()
-        trend = self.state.read("trend", version).select(SUBJECT, "s0", "n0", "t0")
-        pending = self.state.read("pending", version).select(SUBJECT, "tick", "mentions")
+        front = self.state.read("frontier", version, FRONTIER_SCHEMA).first()
+        trend = self.state.read("trend", version, TREND_SCHEMA).select(SUBJECT, "s0", "n0", "t0")
+        pending = self.state.read("pending", version, PENDING_SCHEMA).select(SUBJECT, "tick", "mentions")
         return trend, pending, front["received_us"], int(front["closed"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -109,6 +112,6 @@ class TrendStream:
                              F.lit(now_closed).cast("bigint").alias("t0")))
         self.state.write("trend", trend, batch_id)
         self.state.write("pending", counts.where(F.col("tick") > F.lit(now_closed)), batch_id)
-        frontier = self.spark.createDataFrame([(received_us, now_closed)], "received_us bigint, closed bigint")
+        frontier = self.spark.createDataFrame([(received_us, now_closed)], FRONTIER_SCHEMA)
         self.state.write("frontier", frontier, batch_id)
         self.state.commit(batch_id)
