@@ -75,18 +75,3 @@ def threshold_history(rules: DataFrame, edits: DataFrame) -> DataFrame:
         "rule_id", F.lit(None).cast("bigint").alias("edit_id"), F.lit(None).cast("timestamp").alias("valid_from"),
         "valid_to", "threshold")
     return base.unionByName(timeline)
-
-
-def thresholds_at(history: DataFrame, instants: DataFrame, instant_col: str = "tick_end") -> DataFrame:
-    """Join each ``(rule_id, instant)`` with the threshold in force at that instant.
-
-    The history is small (rules times edits) and broadcast; the interval test
-    runs against the few intervals of the same rule only.
-    """
-    h = history.select("rule_id", "valid_from", "valid_to", F.col("threshold").alias("_th"))
-    at = F.col(instant_col)
-    cond = ((F.col("_h.rule_id") == F.col("_i.rule_id"))
-            & (F.col("_h.valid_from").isNull() | (F.col("_h.valid_from") <= at))
-            & (F.col("_h.valid_to").isNull() | (at < F.col("_h.valid_to"))))
-    joined = instants.alias("_i").join(F.broadcast(h.alias("_h")), cond, "inner")
-    return joined.select("_i.*", F.col("_h._th").alias("threshold_at"))
