@@ -36,7 +36,7 @@ RULES = (
     Rule("few_words", lambda m: m["n_words"] < 50),
     Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
     Rule("many_symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
-    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
     Rule("odd_word_length", lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"])),
     Rule("shouting", lambda m: 100 * m["n_capitals"] > 40 * m["word_chars"]),
 )
