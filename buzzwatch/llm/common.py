@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +16,9 @@ from buzzwatch.session import new_folder
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 IN_WORD = r"[^\x20\x09-\x0D]"
 
+# Bytes of text that a Python task works on at a time; a longer text comes alone.
+CHUNK_BYTES = 2_000_000
+
 
 def words(text: Column) -> Column:
     """The words of a text in order; none for null."""
@@ -35,3 +43,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str | None]]]:
+    """The ids and texts (the first two columns) of Arrow batches, a bounded amount of text at a time."""
+    for batch in batches:
+        ids, texts = batch.column(0).to_pylist(), batch.column(1)
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(ids):
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + CHUNK_BYTES, side="right")))
+            yield ids[start:end], texts.slice(start, end - start).to_pylist()
+            start = end

@@ -9,14 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzwatch.llm import mixing, quality
+from buzzwatch.llm import bpe, mixing, quality, token_files
 from buzzwatch.llm.common import stored, words
+from buzzwatch.llm.wordpieces import tokenizer_path
+from buzzwatch.session import new_folder
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+def token_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document stands in the token files written for the corpus, and the checksum of its ids there."""
+    folder = new_folder(spark, "token_files")
+    manifest = token_files.write_token_files(read_documents(spark, root), folder, tokenizer_path("word_bpe_49k.json"),
+                                             end_id=1)
+    return token_files.read_token_files(manifest, folder)
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's ids and of the text that they decode to."""
+    tokenizer = tokenizer_path("byte_bpe_50k.json")
+    encoded = bpe.encode(read_documents(spark, root), tokenizer)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measurements of every document, its failure bits and the verdict of the current policy."""
     judged = quality.with_ledger(read_documents(spark, root).select("doc_id", "text"), "ledger")
