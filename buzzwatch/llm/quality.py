@@ -83,7 +83,9 @@ def with_ledger(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
         "n_repeat_words": F.size(covered),
         "n_capitals": F.regexp_count(body, F.lit(r"\p{Lu}")),
     }
-    judged = listed.withColumn(measured, F.struct(*(values[m].cast("long").alias(m) for m in MEASURES)))
+    # A generator is where the optimizer stops to move expressions: in a filter they would sort the windows for each word.
+    judged = listed.select("*", F.explode(F.array(F.struct(*(values[m].cast("long").alias(m) for m in MEASURES))))
+                           .alias(measured))
     fields = {m: F.col(measured)[m] for m in MEASURES}
     failures = sum((F.when(rule.fails(fields), F.lit(1 << bit)).otherwise(0).cast("long")
                     for bit, rule in enumerate(RULES)), F.lit(0).cast("long"))

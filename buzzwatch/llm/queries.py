@@ -6,10 +6,21 @@ files stay with the operators; the jobs return ids, counts and digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzwatch.llm import bpe, mixing, quality, token_files
+from buzzwatch.llm import (
+    bpe,
+    embedding_links,
+    languages,
+    licences,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    token_files,
+    toxicity,
+)
 from buzzwatch.llm.common import stored, words
 from buzzwatch.llm.wordpieces import tokenizer_path
 from buzzwatch.session import new_folder
@@ -19,6 +30,11 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+def fold_of(doc_id: Column, folds: int) -> Column:
+    """A fixed random fold for each document."""
+    return F.crc32(doc_id.cast("string")) % folds
+
+
 def token_shards(spark: SparkSession, root: str) -> DataFrame:
     """Where every document stands in the token files written for the corpus, and the checksum of its ids there."""
     folder = new_folder(spark, "token_files")
@@ -52,3 +68,52 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
         mixing.order_key(F.col("doc_id"), F.col("text")).alias("order_key")), "mix")
     return mixing.mix(sized).select("doc_id", "size", "source_size", "target",
                                     (F.col("passes") * F.col("size") + F.col("part")).alias("taken"), "source")
+
+
+def language_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document, by a filter learned from two thirds of them."""
+    docs = read_documents(spark, root)
+    held_out = fold_of(F.col("doc_id"), 3) == 1
+    learned = languages.learn(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), languages.identify(F.col("text"), learned).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The number of near duplicates of every vector, and the first vector of its group."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    return embedding_links.embedding_links(vectors).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = read_documents(spark, root).select("doc_id", personal_data.spans(F.col("text")).alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found.base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(listed("found.base"), 256).alias("base_sha256"), listed("found.all").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, by a lexicon learned from four fifths of the labels."""
+    docs, labels = read_documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    held_out = fold_of(F.col("doc_id"), 5) == 0
+    learned = toxicity.learn(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), learned).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The licence that every document consists of, and those that its lines name."""
+    return licences.scan(read_documents(spark, root).select("doc_id", "text")).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The size of every document's shingle set, and the first document of its group of near duplicates."""
+    found = near_duplicates.near_duplicates(read_documents(spark, root))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
