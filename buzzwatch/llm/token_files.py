@@ -23,6 +23,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from pyspark.sql import functions as F
 from buzzwatch.llm.common import chunks, stored
 from buzzwatch.llm.wordpieces import WordEncoder, read_tokenizer
 
-# Words whose ids a task remembers.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a worker remembers.
+REMEMBERED_WORDS = 1_000_000
 # Stands for a null doc_id in the shards.
 NO_ID = -(1 << 63)
 
@@ -59,6 +60,12 @@ class TextEncoder:
         return [b"".join(map(self.known.__getitem__, text)) for text in split]
 
 
+@lru_cache(1)
+def text_encoder(definition: str, dtype: str) -> TextEncoder:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return TextEncoder(definition, dtype)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, dtype: str = "<u2",
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text, append ``end_id`` to each and write the shards; returns the manifest.
@@ -75,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         name = uuid.uuid4().hex
         for ids, texts in chunks(batches):
             if encoder is None:
-                encoder, first = TextEncoder(definition, dtype), ids[0]
+                encoder, first = text_encoder(definition, dtype), ids[0]
                 system.create_dir(base, recursive=True)
                 data, index = (system.open_output_stream(f"{base}/{name}.{kind}") for kind in ("bin", "idx"))
             encoded = encoder.encode(texts)
