@@ -9,9 +9,6 @@ DEFAULT_LANGUAGES = ("en", "es")
 # How late (received_at - created_at) a status may arrive, in seconds.
 LATENESS_SECONDS = 6 * 3600
 
-# The 32 ASCII punctuation characters removed when terms and names are normalized.
-ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
 # A word character: a Unicode letter, a decimal digit or the underscore.
 WORD_CHAR = r"[\p{L}\p{Nd}_]"
 
@@ -27,6 +24,3 @@ BRAND_RULE = "BrandRule"
 PRODUCT_RULE = "ProductRule"
 BRAND_NOTIFICATION = "BrandNotification"
 PRODUCT_NOTIFICATION = "ProductNotification"
-
-# Settings of the brand_terms table.
-BRAND_TERM_SETTINGS = ("brand-name", "product-name")

@@ -67,7 +67,7 @@ def has_line_terminator(col: Column) -> Column:
 
 def is_word_string(col: Column) -> Column:
     """True for a non-empty string made only of word characters."""
-    return col.rlike("^" + _WORD_RUN + "$")
+    return col.rlike(r"\A" + _WORD_RUN + r"\z")
 
 
 def first_word_token(col: Column) -> Column:

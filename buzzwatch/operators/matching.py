@@ -39,14 +39,12 @@ from buzzwatch.functions.text import (
     word_pattern,
 )
 from buzzwatch.operators.joins import may_broadcast
+from buzzwatch.session import stored
 
 _NON_WORD_CHAR = r"[^\p{L}\p{Nd}_]"
 _FIRST_CHAR = r"(?s)^."
 ROW = "_row"
 
-# Largest number of brand terms folded into one constant pattern.
-MAX_BRAND_TERMS = 10_000
-
 
 def with_row_id(df: DataFrame) -> DataFrame:
     """Tag rows with a unique id so that repeated input rows stay apart.
@@ -70,11 +68,9 @@ def normalized_terms(brand_terms: DataFrame) -> DataFrame:
 
 
 def collect_terms(brand_terms: DataFrame) -> list[str]:
-    """The normalized brand terms, a handful of configuration values."""
-    rows = normalized_terms(brand_terms).select("normalized").distinct().limit(MAX_BRAND_TERMS + 1).collect()
-    if len(rows) > MAX_BRAND_TERMS:
-        raise ValueError(f"more than {MAX_BRAND_TERMS} brand terms")
-    return [r["normalized"] for r in rows if r["normalized"] is not None]
+    """The distinct normalized brand terms, which are configuration values."""
+    rows = normalized_terms(brand_terms).where("normalized IS NOT NULL").select("normalized").distinct().collect()
+    return [r["normalized"] for r in rows]
 
 
 def brand_matches(posts: DataFrame, brand_terms: DataFrame, mode: str = "whole") -> DataFrame:
@@ -109,6 +105,7 @@ class _LookupStats:
     rows: int
     chars: int
     symbols: int
+    empty: int
 
 
 def _lookup_stats(terms: DataFrame, col: str) -> _LookupStats:
@@ -119,8 +116,9 @@ def _lookup_stats(terms: DataFrame, col: str) -> _LookupStats:
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(F.length(value)), F.lit(0)).alias("chars"),
         F.count_if(symbolic).alias("symbols"),
+        F.count_if(value == "").alias("empty"),
     ).first()
-    return _LookupStats(int(row["rows"]), int(row["chars"]), int(row["symbols"]))
+    return _LookupStats(int(row["rows"]), int(row["chars"]), int(row["symbols"]), int(row["empty"]))
 
 
 def _single_line(posts: DataFrame, text: Column, multiline: bool) -> DataFrame:
@@ -128,18 +126,24 @@ def _single_line(posts: DataFrame, text: Column, multiline: bool) -> DataFrame:
     return kept if multiline else kept.where(~has_line_terminator(text))
 
 
-def _name_blocks(names: DataFrame, text_tokens: DataFrame) -> DataFrame:
-    """Pick for every name its rarest word run as join key; ``''`` for names without one."""
+def _name_blocks(names: DataFrame, text_tokens: DataFrame | None) -> DataFrame:
+    """Pick for every name its rarest word run as join key; ``''`` for names without one.
+
+    Words are ranked by how many texts hold them, or without ``text_tokens`` by
+    how many names do, which costs no pass over the texts.
+    """
     name_tokens = names.select("product_id", F.explode(F.array_distinct(
         F.regexp_extract_all("normalized", F.lit(WORD_CHAR + "+"), 0))).alias("token"))
-    vocabulary = name_tokens.select("token").distinct()
-    frequency = (text_tokens.select("token").join(vocabulary, "token", "left_semi")
-                 .groupBy("token").agg(F.count(F.lit(1)).alias("df")))
+    if text_tokens is None:
+        counted = name_tokens
+    else:
+        counted = text_tokens.select("token").join(name_tokens.select("token").distinct(), "token", "left_semi")
+    frequency = counted.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     ranked = name_tokens.join(frequency, "token", "left").select(
         "product_id", "token", F.coalesce("df", F.lit(0)).alias("df"))
     rarest = ranked.groupBy("product_id").agg(F.min_by("token", F.struct("df", "token")).alias("block"))
     return (names.join(rarest, "product_id", "left")
-            .select("product_id", "normalized", F.coalesce("block", F.lit("")).alias("block")))
+            .select("product_id", "normalized", F.coalesce("block", F.lit("")).alias("token")))
 
 
 def product_name_matches(posts: DataFrame, catalog: DataFrame, multiline: bool = False) -> DataFrame:
@@ -154,20 +158,22 @@ def product_name_matches(posts: DataFrame, catalog: DataFrame, multiline: bool =
     text = F.lower(F.col("text"))
     names = normalized_names(catalog).where(F.col("normalized").isNotNull()).select("product_id", "normalized")
     stats = _lookup_stats(names, "normalized")
-    candidates_posts = with_row_id(_single_line(posts, text, multiline)).withColumn("_text", text)
-    post_cols = [c for c in candidates_posts.columns if c not in (ROW, "_text")]
-
-    tokens = candidates_posts.select(ROW, F.explode(distinct_word_tokens(F.col("_text"))).alias("token"))
+    candidates_posts = _single_line(posts, text, multiline).withColumn("_text", text)
+    post_cols = [c for c in candidates_posts.columns if c != "_text"]
     word_names = names.where((F.col("normalized") == "") | has_word_char(F.col("normalized")))
-    blocks = _name_blocks(word_names, tokens).withColumnRenamed("block", "token")
     small = may_broadcast(spark, stats.rows, stats.chars)
 
     verify = (F.instr(F.col("_text"), F.col("normalized")) > 0) & occurs_as_word(F.col("_text"), F.col("normalized"))
     if small:
         exploded = candidates_posts.select("*", F.explode(distinct_word_tokens(F.col("_text"))).alias("token"))
-        matched = exploded.join(F.broadcast(blocks), "token").where(verify)
+        matched = exploded.join(F.broadcast(_name_blocks(word_names, None)), "token").where(verify)
     else:
-        pairs = tokens.join(blocks, "token").select(ROW, "product_id", "normalized")
+        # Tokens and texts meet again by row id, so both must come from one stored copy of the numbered rows.
+        candidates_posts = stored(with_row_id(candidates_posts), "numbered_posts")
+        tokens = candidates_posts.select(ROW, F.explode(distinct_word_tokens(F.col("_text"))).alias("token"))
+        if not stats.empty:
+            tokens = tokens.where("token <> ''")
+        pairs = tokens.join(_name_blocks(word_names, tokens), "token").select(ROW, "product_id", "normalized")
         matched = pairs.join(candidates_posts, ROW).where(verify)
     out = matched.select(*post_cols, "product_id")
 
@@ -197,31 +203,48 @@ def keyword_hits(posts: DataFrame, keywords: DataFrame, ignore_case: bool = Fals
     spark = posts.sparkSession
     text = F.lower(F.col("text")) if ignore_case else F.col("text")
     stats = _lookup_stats(keywords, "keyword")
-    base = with_row_id(_single_line(posts, text, multiline)).withColumn("_text", text)
-    post_cols = [c for c in base.columns if c not in (ROW, "_text")]
     kw = F.col("keyword")
     plain = keywords.where((kw == "") | is_word_string(kw)).select("product_id", kw.alias("token"))
     small = may_broadcast(spark, stats.rows, stats.chars)
+    lines = _single_line(posts, text, multiline)
+    if not stats.rows or not _has_rows(keywords.where((kw != "") & ~is_word_string(kw))):
+        return _plain_hits(lines, text, plain, small)
 
+    base = with_row_id(lines).withColumn("_text", text)
+    if not small:
+        base = stored(base, "numbered_posts")
+    post_cols = [c for c in base.columns if c not in (ROW, "_text")]
     carried = base.select(ROW, *post_cols, F.explode(distinct_word_tokens(F.col("_text"))).alias("token"))
     hits = carried.join(F.broadcast(plain) if small else plain, "token").select(ROW, *post_cols, "product_id")
 
     other = keywords.where((kw != "") & ~is_word_string(kw))
-    if stats.rows and _has_rows(other):
-        verify = occurs_as_word(F.col("_text"), kw)
-        worded = other.where(has_word_char(kw)).select("product_id", "keyword", first_word_token(kw).alias("token"))
-        by_word = base.select("*", F.explode(distinct_word_tokens(F.col("_text"))).alias("token"))
-        found = by_word.join(F.broadcast(worded) if small else worded, "token").where(verify)
+    verify = occurs_as_word(F.col("_text"), kw)
+    worded = other.where(has_word_char(kw)).select("product_id", "keyword", first_word_token(kw).alias("token"))
+    by_word = base.select("*", F.explode(distinct_word_tokens(F.col("_text"))).alias("token"))
+    found = by_word.join(F.broadcast(worded) if small else worded, "token").where(verify)
+    hits = hits.unionByName(found.select(ROW, *post_cols, "product_id"))
+    if stats.symbols:
+        symbolic = other.where(~has_word_char(kw)).select(
+            "product_id", "keyword", F.regexp_extract(kw, _FIRST_CHAR, 0).alias("token"))
+        by_symbol = base.select("*", F.explode(_symbols(F.col("_text"))).alias("token"))
+        found = by_symbol.join(F.broadcast(symbolic) if small else symbolic, "token").where(verify)
         hits = hits.unionByName(found.select(ROW, *post_cols, "product_id"))
-        if stats.symbols:
-            symbolic = other.where(~has_word_char(kw)).select(
-                "product_id", "keyword", F.regexp_extract(kw, _FIRST_CHAR, 0).alias("token"))
-            by_symbol = base.select("*", F.explode(_symbols(F.col("_text"))).alias("token"))
-            found = by_symbol.join(F.broadcast(symbolic) if small else symbolic, "token").where(verify)
-            hits = hits.unionByName(found.select(ROW, *post_cols, "product_id"))
     return hits.dropDuplicates([ROW, "product_id"]).drop(ROW)
 
 
+def _plain_hits(posts: DataFrame, text: Column, plain: DataFrame, small: bool) -> DataFrame:
+    """Hits of keywords that are word strings.
+
+    A text may hold several keywords of a product. Only the smallest of those
+    counts as the hit, which each row can tell by itself, without a shuffle.
+    """
+    lookup = plain.join(plain.groupBy("product_id").agg(F.collect_set("token").alias("_keywords")), "product_id").distinct()
+    texts = posts.withColumn("_tokens", distinct_word_tokens(text))
+    hits = texts.select("*", F.explode("_tokens").alias("token")).join(F.broadcast(lookup) if small else lookup, "token")
+    smallest = F.array_min(F.array_intersect("_tokens", "_keywords"))
+    return hits.where(F.col("token") == smallest).select(*posts.columns, "product_id")
+
+
 def _has_rows(df: DataFrame) -> bool:
     return bool(df.limit(1).count())
 

@@ -21,17 +21,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than cores.
+    """Deal a table that is a single file split out to all cores.
 
-    A large table arrives in many file splits and is left alone.  A small one
-    stored as a single row group would otherwise put all the per-row text work
-    of a job into one task; a round-robin repartition of its (filtered and
-    pruned) rows spreads it at the cost of one small shuffle.
+    One split is at most ``spark.sql.files.maxPartitionBytes`` (or one row
+    group), so the shuffle is small, but without it all the work on the texts
+    would be one task. A table of several splits is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() > 1:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_statuses(spark: SparkSession, root: str) -> DataFrame:
