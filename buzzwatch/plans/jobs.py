@@ -22,27 +22,29 @@ from buzzwatch.sources.tables import Tables
 # ------------------------------------------------------------------ feed
 
 
-def ingest_feed(payloads: DataFrame, folder: str) -> tuple[str, str]:
-    """Parse the feed once and store the status table and the quarantine table.
+def ingest_feed(payloads: DataFrame, folder: str) -> DataFrame:
+    """Parse the feed once and store its status and quarantine rows.
 
     Both tables come out of one pass: every line is parsed a single time and
-    routed by a ``kind`` partition column.  Returns the two table paths.
+    routed by a ``kind`` partition column, by which a reader of the returned
+    table gets either, also when the feed has no line of that kind.
     """
     classified = feed.classify_feed(payloads).withColumn(
-        "kind", F.when(F.col("reason").isNull(), "status").otherwise("quarantine"))
+        "kind", F.when(F.col("reason").isNull(), "status").otherwise("quarantine")).withColumn(
+        "payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     classified.write.mode("overwrite").partitionBy("kind").parquet(folder)
-    return f"{folder}/kind=status", f"{folder}/kind=quarantine"
+    return payloads.sparkSession.read.schema(classified.schema).parquet(folder)
 
 
 def posts_from_json(spark: SparkSession, root: str) -> DataFrame:
-    status_path, _ = ingest_feed(Tables(spark, root).feed_payloads, new_folder(spark, "feed"))
-    return spark.read.parquet(status_path).select(
+    rows = ingest_feed(Tables(spark, root).feed_payloads, new_folder(spark, "feed"))
+    return rows.where("kind = 'status'").select(
         "line_id", "status_id", "author_id", "created_at", "lang", "text", "received_at")
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    _, quarantine_path = ingest_feed(Tables(spark, root).feed_payloads, new_folder(spark, "feed"))
-    return spark.read.parquet(quarantine_path).select("line_id", "reason", "payload", "received_at")
+    rows = ingest_feed(Tables(spark, root).feed_payloads, new_folder(spark, "feed"))
+    return rows.where("kind = 'quarantine'").select("line_id", "reason", "payload", "received_at")
 
 
 def dedup_statuses(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +59,10 @@ def language_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coerced_rules(spark: SparkSession, root: str) -> DataFrame:
-    return rules.coerce_rules(Tables(spark, root).alert_rules)
+    """The typed rules; those with an unreadable product id are also stored as a report."""
+    table = Tables(spark, root).alert_rules
+    rules.unreadable_product_ids(table).write.parquet(new_folder(spark, "unreadable_product_ids"))
+    return rules.coerce_rules(table)
 
 
 def orphan_rules(spark: SparkSession, root: str) -> DataFrame:

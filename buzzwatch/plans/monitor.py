@@ -18,7 +18,7 @@ the creation times) because every series is laid out between them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from buzzwatch.config import TICK_SECONDS
 from buzzwatch.functions.ticks import tick_of
 from buzzwatch.operators import alerts, filters, keywords, lexicon, matching, mentions, rules, trends
+from buzzwatch.session import stored
 from buzzwatch.sources.tables import Tables
 
 BRAND_SUBJECT = "brand"
@@ -70,6 +71,12 @@ class Monitor:
         return cls(spark, t.statuses, t.catalog, t.alert_rules, t.stop_terms, t.brand_terms,
                    options or MonitorOptions())
 
+    def with_stored_posts(self) -> "Monitor":
+        """The same monitor on a stored copy of the posts, so that several results read the feed once."""
+        copy = replace(self, bounds=self.tick_range)
+        copy.posts = stored(self.posts.select("status_id", "created_at", "received_at", "text"), "posts")
+        return copy
+
     # --------------------------------------------------------------- inputs
     @cached_property
     def posts(self) -> DataFrame:

@@ -55,10 +55,12 @@ def resume_means(monitor: Monitor, saved: DataFrame, state_path: str) -> DataFra
         monitor.product_events().select(product_key(F.col("product_id")).alias(KEY), "tick", "mentions"))
     series = continue_means(events, state.select(KEY, "s0", "n0", "t0"), [KEY], last,
                             monitor.options.rate_mode).checkpoint(eager=True)
-    final = (series.where(F.col("tick") == F.lit(last))
-             .join(F.broadcast(state.select(KEY, "subject_type", "product_id")), KEY)
-             .select(KEY, "subject_type", "product_id", "mention_sum", F.col("ticks").alias("tick_count"),
-                     F.col("tick").alias("last_tick"), F.current_timestamp().alias("saved_at")))
+    # A subject whose saved state is already at the end of the feed keeps it.
+    ends = series.where(F.col("tick") == F.lit(last)).select(KEY, "mention_sum", "ticks", "tick")
+    final = (state.join(ends, KEY, "left")
+             .select(KEY, "subject_type", "product_id", F.coalesce("mention_sum", "s0").alias("mention_sum"),
+                     F.coalesce("ticks", "n0").alias("tick_count"), F.coalesce("tick", "t0").alias("last_tick"),
+                     F.current_timestamp().alias("saved_at")))
     sinks.append(final, state_path)
     return series
 
