@@ -7,7 +7,7 @@ and the source offsets are checkpointed, so a job can be stopped and
 restarted at any point, and a replayed micro-batch adds nothing.
 
 Lookup tables are static Parquet tables under ``tables``: the watch list and
-keywords are fixed when a job starts, while rules (and their threshold edits)
+keywords are read when a job starts or restarts, while rules (and their threshold edits)
 and the catalog are re-read in every micro-batch, so edits take effect
 without a restart.
 """
@@ -177,12 +177,12 @@ class StreamMonitor:
             F.col("statuses").cast("bigint").alias("statuses"),
             F.coalesce("en_es", F.lit(0)).cast("bigint").alias("en_es"),
             F.coalesce(BRAND, F.lit(0)).cast("bigint").alias("brand"))
-        write_batch(rows, f"{self.out}/tick_counts", closed.batch_id)
+        write_batch(rows, f"{self.out}/tick_counts", closed.step)
 
     def _write_notifications(self, closed: ClosedTicks) -> None:
         t = Tables(self.spark, self.tables)
         rule_rows = t.alert_rules
-        series = closed.series(self.settings.rate_mode).checkpoint(eager=True)
+        series = closed.series(self.settings.rate_mode)
         history = rules.threshold_history(rule_rows, t.rule_edits) if self.settings.rule_history else None
         seconds = self.settings.seconds
         notes = []
@@ -200,7 +200,7 @@ class StreamMonitor:
         result = notes[0]
         for n in notes[1:]:
             result = result.unionByName(n)
-        write_batch(result, f"{self.out}/notifications", closed.batch_id)
+        write_batch(result, f"{self.out}/notifications", closed.step)
 
     def _write_mentions(self, batch: DataFrame, batch_id: int) -> None:
         posts = filters.filter_languages(batch)
@@ -216,6 +216,11 @@ class StreamMonitor:
         if self.trends is not None:
             self.trends.process(batch, batch_id)
 
+    def finish(self) -> None:
+        """Emit the last ticks of a feed that is known to be complete."""
+        if self.trends is not None:
+            self.trends.finish()
+
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return start(stream, self.handle, checkpoint, trigger)
 

@@ -15,6 +15,15 @@ batch running-mean operator over them from the saved ``trend`` (quiet ticks
 included, so they still advance the means) and hands the closed series to
 ``on_closed``.  Nothing is dropped for lateness and a closed tick is never
 revised.  The state is tiny: subjects times the ticks of the lateness window.
+
+While the feed is live, the tick that lies exactly the lateness behind the
+latest delivery stays open, since a row of it may still come.  Once the caller
+knows that the feed is complete, ``finish`` closes that tick too.  Steps are
+numbered so that a micro-batch has an even number and a finish after it the odd
+one that follows, and a job that goes on afterwards starts from there.
+
+Subjects that were added to the watch list since the last run start at zero
+with the first tick that is open then.
 """
 
 from __future__ import annotations
@@ -31,7 +40,6 @@ from buzzwatch.streaming.batches import VersionedState
 
 SUBJECT = "subject"
 PENDING_SCHEMA = "subject string, tick bigint, mentions bigint"
-TREND_SCHEMA = "subject string, s0 bigint, n0 bigint, t0 bigint"
 FRONTIER_SCHEMA = "received_us bigint, closed bigint"
 
 
@@ -41,11 +49,16 @@ def closed_through(received_micros: int, seconds: int = TICK_SECONDS, lateness:
     return (received_micros - lateness * 1_000_000) // step - 1
 
 
+def complete_through(received_micros: int, seconds: int = TICK_SECONDS, lateness: int = LATENESS_SECONDS) -> int:
+    """The last tick that the allowance has passed when the latest delivery was the feed's last."""
+    return received_micros // (seconds * 1_000_000) - lateness // seconds
+
+
 @dataclass
 class ClosedTicks:
-    """What one micro-batch closed: ticks ``first`` to ``last`` and their counts or series."""
+    """What one step closed: ticks ``first`` to ``last`` and their counts or series."""
 
-    batch_id: int
+    step: int
     first: int
     last: int
     counts: DataFrame        # (subject, tick, mentions), ticks with mentions only
@@ -60,7 +73,7 @@ class TrendStream:
     """The per-batch state machine behind the streaming counts and alerts.
 
     ``events`` turns a micro-batch of statuses into ``(subject, tick,
-    mentions)`` rows; ``subjects`` lists every subject (it is fixed when the
+    mentions)`` rows; ``subjects`` lists every subject (it is read when the
     query starts); ``origin`` is the first tick of the series.
     """
 
@@ -76,42 +89,56 @@ class TrendStream:
         self.seconds = seconds
         self.lateness = lateness
 
-    def _initial(self) -> tuple[DataFrame, DataFrame, int | None, int]:
-        trend = self.subjects.select(SUBJECT, F.lit(0).cast("bigint").alias("s0"), F.lit(0).cast("bigint").alias("n0"),
-                                     F.lit(self.origin - 1).cast("bigint").alias("t0"))
-        pending = self.spark.createDataFrame([], PENDING_SCHEMA)
-        return trend, pending, None, self.origin - 1
+    def _new(self, subjects: DataFrame, closed: int) -> DataFrame:
+        """Subjects that start at zero after the tick ``closed``."""
+        zero = F.lit(0).cast("bigint")
+        return subjects.select(SUBJECT, zero.alias("s0"), zero.alias("n0"), F.lit(closed).cast("bigint").alias("t0"))
 
-    def _load(self, batch_id: int) -> tuple[DataFrame, DataFrame, int | None, int]:
-        version = self.state.latest_before(batch_id)
+    def _load(self, step: int) -> tuple[DataFrame, DataFrame, int | None, int]:
+        version = self.state.latest_before(step)
         if version is None:
-            return self._initial()
-        front = self.state.read("frontier", version, FRONTIER_SCHEMA).first()
-        trend = self.state.read("trend", version, TREND_SCHEMA).select(SUBJECT, "s0", "n0", "t0")
-        pending = self.state.read("pending", version, PENDING_SCHEMA).select(SUBJECT, "tick", "mentions")
-        return trend, pending, front["received_us"], int(front["closed"])
+            pending = self.spark.createDataFrame([], PENDING_SCHEMA)
+            return self._new(self.subjects, self.origin - 1), pending, None, self.origin - 1
+        front = self.state.read("frontier", version).first()
+        closed = int(front["closed"])
+        trend = self.state.read("trend", version).select(SUBJECT, "s0", "n0", "t0")
+        added = self._new(self.subjects.join(trend, SUBJECT, "left_anti"), closed)
+        pending = self.state.read("pending", version).select(SUBJECT, "tick", "mentions")
+        return trend.unionByName(added), pending, front["received_us"], closed
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        trend, pending, received_us, closed = self._load(batch_id)
-        newest = batch.agg(F.max(F.unix_micros("received_at")).alias("r")).first()["r"]
-        if newest is not None:
-            received_us = newest if received_us is None else max(received_us, newest)
-        counts = (self.events(batch).select(SUBJECT, "tick", F.col("mentions").cast("bigint"))
-                  .where(F.col("tick") > F.lit(closed))
-                  .unionByName(pending).groupBy(SUBJECT, "tick").agg(F.sum("mentions").alias("mentions"))
-                  ).checkpoint(eager=True)
-        now_closed = closed if received_us is None else max(closed, closed_through(received_us, self.seconds,
-                                                                                   self.lateness))
+        """Take up a micro-batch."""
+        self._advance(batch, 2 * batch_id, closed_through)
+
+    def finish(self) -> None:
+        """Close what is left to close now that the feed is complete; repeating it changes nothing."""
+        version = self.state.latest_before(1 << 62)
+        if version is not None:
+            self._advance(None, version | 1, complete_through)
+
+    def _advance(self, batch: DataFrame | None, step: int, through: Callable[[int, int, int], int]) -> None:
+        trend, pending, received_us, closed = self._load(step)
+        counts = pending
+        if batch is not None:
+            newest = batch.agg(F.max(F.unix_micros("received_at")).alias("r")).first()["r"]
+            if newest is not None:
+                received_us = newest if received_us is None else max(received_us, newest)
+            new = self.events(batch).select(SUBJECT, "tick", F.col("mentions").cast("bigint"))
+            counts = (new.where(F.col("tick") > F.lit(closed)).unionByName(pending)
+                      .groupBy(SUBJECT, "tick").agg(F.sum("mentions").alias("mentions")))
+        counts = counts.persist()
+        now_closed = closed if received_us is None else max(closed, through(received_us, self.seconds, self.lateness))
         if now_closed > closed:
             done = counts.where(F.col("tick") <= F.lit(now_closed))
-            self.on_closed(ClosedTicks(batch_id, closed + 1, now_closed, done, trend))
+            self.on_closed(ClosedTicks(step, closed + 1, now_closed, done, trend))
             added = done.groupBy(SUBJECT).agg(F.sum("mentions").alias("_add"))
             trend = (trend.join(added, SUBJECT, "left")
                      .select(SUBJECT, (F.col("s0") + F.coalesce("_add", F.lit(0))).alias("s0"),
                              (F.col("n0") + F.lit(now_closed - closed)).alias("n0"),
                              F.lit(now_closed).cast("bigint").alias("t0")))
-        self.state.write("trend", trend, batch_id)
-        self.state.write("pending", counts.where(F.col("tick") > F.lit(now_closed)), batch_id)
+        self.state.write("trend", trend, step)
+        self.state.write("pending", counts.where(F.col("tick") > F.lit(now_closed)), step)
         frontier = self.spark.createDataFrame([(received_us, now_closed)], FRONTIER_SCHEMA)
-        self.state.write("frontier", frontier, batch_id)
-        self.state.commit(batch_id)
+        self.state.write("frontier", frontier, step)
+        self.state.commit(step)
+        counts.unpersist()
