@@ -33,7 +33,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digest(text: Column) -> Column:

@@ -99,10 +99,11 @@ def _row(feature: str) -> int:
 
 @lru_cache(100_000)
 def _features(shape: str, cue: str) -> tuple[int, ...]:
-    """Rows of a word's features: its shape with and without lengths, its size, its share of digits, a cue word."""
+    """Rows of a word's features: its shape with and without lengths, runs, size, digits and marks, and cue words."""
     digits, size = shape.count("0"), len(shape)
     mixed = sum(c in shape for c in "0aA")
-    return tuple(map(_row, (f"shape {_RUNS.sub(chr(92) + '1', shape)}", f"exact {shape[:24]}",
+    runs = _RUNS.sub(r"\1", shape)
+    return tuple(map(_row, (f"shape {runs[:24]}", f"exact {shape[:24]}", f"runs {size >= 16} {min(len(runs), 12) // 4}",
                             f"size {min(size, 40).bit_length()} {min(digits, 20)}",
                             f"long {size >= 16} {mixed}", f"marks {''.join(sorted(set(shape) - set('0aA')))[:8]}",
                             f"cue {cue}")))
