@@ -15,10 +15,11 @@ Two texts are linked if the Jaccard similarity of their sets reaches a limit.
    components.
 
 A bucket of n similar texts has n * n / 2 links, of which n - 1 are enough to
-connect it. Each text therefore first proposes one partner in each bucket. Once
-those links have merged the buckets, only pairs between different components
-are left to look at. Large buckets are dealt out in slices, so that each such
-pair still meets in one of them.
+connect it. Each component, at first a single text, therefore proposes one
+partner in each bucket. Once those links have merged the buckets, only pairs
+between different components are left to look at, and a pair only counts in the
+first bucket that its texts share. Large buckets are dealt out in slices, so
+that each such pair still meets in one of them.
 
 Defined cases: a text with fewer than five words is one shingle. Null texts and
 texts without words have an empty set and link with nothing. Repeated rows are
@@ -32,6 +33,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -163,6 +165,7 @@ def _compare(rows: pa.Table, limit: float, every: bool) -> pa.RecordBatch:
     """Pairs to confirm among texts with the same ``place``, by which the rows are sorted."""
     place, ids, component, n, samples = (rows[c].to_numpy() for c in ("place", "id", "component", "n_shingles", "samples"))
     sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+    band, bands = rows["band"].to_numpy(), pc.list_flatten(rows["bands"]).to_numpy().reshape(len(ids), -1)
     found = []
     for step in range(1, len(ids)):
         together = place[step:] == place[:-step]
@@ -170,16 +173,18 @@ def _compare(rows: pa.Table, limit: float, every: bool) -> pa.RecordBatch:
             break
         i = np.flatnonzero(together & (component[step:] != component[:-step]))
         i = i[np.minimum(n[i], n[i + step]) >= limit * np.maximum(n[i], n[i + step])]
+        i = i[(bands[i] == bands[i + step]).argmax(axis=1) == band[i]]
         near = _similarity(n, samples, sketch, i, i + step, limit)
         passed = near >= limit - MARGIN
         found.append((i[passed], i[passed] + step, near[passed]))
     i, j, near = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
     if not every and len(i):
-        # Each text's choice: the smallest id among sure partners, else the most similar text.
+        # Each component's choice: the smallest id among sure partners, else the most similar text.
         own, other, near = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([near, near])
         sure = near >= limit + MARGIN
-        order = np.lexsort((np.where(sure, ids[other], 0), np.where(sure, 0, -near), ~sure, own))
-        first = order[np.concatenate([[True], own[order][1:] != own[order][:-1]])]
+        chooser = component[own]
+        order = np.lexsort((ids[own], np.where(sure, ids[other], 0), np.where(sure, 0, -near), ~sure, chooser))
+        first = order[np.concatenate([[True], chooser[order][1:] != chooser[order][:-1]])]
         i, j = own[first], other[first]
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))],
                                       names=["a", "b"])
@@ -231,9 +236,9 @@ def _members(buckets: DataFrame, classes: DataFrame, found: DataFrame | None, al
                          .otherwise(F.array_distinct(F.concat(across, down))))
     else:
         part = own
-    return (labelled.join(mixed, "bucket").select("id", "component", "bucket", part.alias("part"))
-            .select("id", "component", F.xxhash64("bucket", "part").alias("place"))
-            .join(classes.select("id", "n_shingles", "samples", "sketch"), "id"))
+    return (labelled.join(mixed, "bucket").select("id", "component", "band", "bucket", part.alias("part"))
+            .select("id", "component", "band", F.xxhash64("bucket", "part").alias("place"))
+            .join(classes.select("id", "n_shingles", "samples", "sketch", "bands"), "id"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, limit: float) -> DataFrame:
@@ -281,7 +286,7 @@ def near_duplicates(docs: DataFrame, limit: float = 0.85, doc_id: str = "doc_id"
     links = found = None
     for chosen, all_pairs, every in ((buckets.where(F.col("band") < FIRST_BANDS), False, False),
                                      (buckets, True, False), (buckets, True, True)):
-        pairs = _candidates(_members(chosen.select("id", "bucket"), classes, found, all_pairs), limit, every)
+        pairs = _candidates(_members(chosen, classes, found, all_pairs), limit, every)
         new = stored(_confirm(pairs, sets, limit), "links")
         links = new if links is None else links.unionAll(new)
         found = components(links)
