@@ -9,6 +9,8 @@ equality on ``product_id`` and becomes a broadcast hash join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,19 @@ def product_notification_rows(fired: DataFrame, stamp: str = "processing", secon
         F.col("product_id").cast("bigint").alias("product_id"))
 
 
+def fire_split(series: Callable[[bool], DataFrame], rules: DataFrame,
+               fire: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Fire rules on no more ticks than they can fire on.
+
+    A rate is only positive on a tick with mentions, so rules with a positive
+    threshold are tested on those ticks alone (``series(False)``). The series
+    with all quiet ticks (``series(True)``) is for the others, if there are any.
+    """
+    fired = fire(series(False), rules.where(F.col("threshold") > 0))
+    others = rules.where(F.col("threshold") <= 0)
+    return fired.unionByName(fire(series(True), others)) if others.limit(1).count() else fired
+
+
 def fire_brand_rules(rates: DataFrame, brand_rules: DataFrame, stamp: str = "processing",
                      seconds: int = TICK_SECONDS) -> DataFrame:
     """Brand notifications: every brand rule whose threshold the tick's rate reaches."""

@@ -77,6 +77,11 @@ def continue_means(events: DataFrame, state: DataFrame, keys: list[str], last: i
     ``emit_from`` only ticks from that one on are returned (the sums still
     count every earlier tick); the dense expansion then skips the rest.
     """
+    return means(running_sums(events, state, keys, last), keys, last, mode, dense, emit_from)
+
+
+def running_sums(events: DataFrame, state: DataFrame, keys: list[str], last: int) -> DataFrame:
+    """The sparse form of the series, from which ``means`` makes any form of it."""
     start = F.col("t0") + 1
     span = F.lit(last) - F.col("t0")
     size = F.greatest(F.lit(MIN_BLOCK_TICKS), F.ceil(span / F.lit(MAX_BLOCKS))).cast("bigint")
@@ -107,6 +112,13 @@ def continue_means(events: DataFrame, state: DataFrame, keys: list[str], last: i
     summed = running.join(F.broadcast(offsets), [*keys, "_block"]).withColumn(
         "_sum", F.col("s0") + F.col("_local") + F.col("_offset"))
 
+    return summed
+
+
+def means(summed: DataFrame, keys: list[str], last: int, mode: str = "delta", dense: bool = True,
+          emit_from: int | None = None) -> DataFrame:
+    """Running means and rates from ``running_sums``; the arguments are those of ``continue_means``."""
+    start = F.col("t0") + 1
     if dense:
         block_end = F.least(start + (F.col("_block") + 1) * F.col("_size"), F.lit(last + 1))
         stop = F.coalesce(F.col("_next"), block_end) - 1

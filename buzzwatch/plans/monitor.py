@@ -134,16 +134,24 @@ class Monitor:
     def product_events(self) -> DataFrame:
         return self.hits.select("product_id", "tick", F.lit(1).alias("mentions"))
 
-    def brand_rates(self, dense: bool = True, emit_from: int | None = None) -> DataFrame:
+    @cached_property
+    def _brand_sums(self) -> DataFrame:
         first, last = self.tick_range
-        rates = trends.running_means(self.brand_events(), self._brand_subject(), ["subject"], first, last,
-                                     self.options.rate_mode, dense, emit_from)
-        return rates.drop("subject")
+        return trends.running_sums(self.brand_events(), trends.fresh_state(self._brand_subject(), first), ["subject"], last)
 
-    def product_rates(self, dense: bool = True, emit_from: int | None = None) -> DataFrame:
+    @cached_property
+    def _product_sums(self) -> DataFrame:
         first, last = self.tick_range
-        return trends.running_means(self.product_events(), self.watched.select("product_id"), ["product_id"],
-                                    first, last, self.options.rate_mode, dense, emit_from)
+        return trends.running_sums(self.product_events(), trends.fresh_state(self.watched.select("product_id"), first),
+                                   ["product_id"], last)
+
+    def brand_rates(self, dense: bool = True, emit_from: int | None = None) -> DataFrame:
+        return trends.means(self._brand_sums, ["subject"], self.tick_range[1], self.options.rate_mode, dense,
+                            emit_from).drop("subject")
+
+    def product_rates(self, dense: bool = True, emit_from: int | None = None) -> DataFrame:
+        return trends.means(self._product_sums, ["product_id"], self.tick_range[1], self.options.rate_mode, dense,
+                            emit_from)
 
     def brand_counts(self) -> DataFrame:
         first, last = self.tick_range
@@ -157,13 +165,15 @@ class Monitor:
 
     # --------------------------------------------------------------- alerts
     def brand_alerts(self, emit_from: int | None = None) -> DataFrame:
-        return alerts.fire_brand_rules(self.brand_rates(emit_from=emit_from), rules.brand_rules(self.rules_table),
-                                       self.options.stamp, self.options.seconds)
+        return alerts.fire_split(
+            lambda dense: self.brand_rates(dense, emit_from), rules.brand_rules(self.rules_table),
+            lambda rates, own: alerts.fire_brand_rules(rates, own, self.options.stamp, self.options.seconds))
 
     def product_alerts(self, emit_from: int | None = None) -> DataFrame:
-        return alerts.fire_product_rules(self.product_rates(emit_from=emit_from),
-                                         rules.product_rules(self.rules_table), self.options.scoped,
-                                         self.options.stamp, self.options.seconds)
+        return alerts.fire_split(
+            lambda dense: self.product_rates(dense, emit_from), rules.product_rules(self.rules_table),
+            lambda rates, own: alerts.fire_product_rules(rates, own, self.options.scoped, self.options.stamp,
+                                                         self.options.seconds))
 
     def notifications(self, emit_from: int | None = None) -> DataFrame:
         return self.brand_alerts(emit_from).unionByName(self.product_alerts(emit_from))
