@@ -37,7 +37,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzwatch.llm.common import CHUNK_BYTES, stored
+from buzzwatch.llm.common import chunks, stored
 from buzzwatch.llm.components import components
 
 SHINGLE = 5
@@ -48,7 +48,7 @@ RANGES, SKETCH_BITS = 1024, 2048
 # How far a sketch's estimate may be from the similarity.
 MARGIN = 0.05
 # Texts of a bucket that are compared in one place.
-SLICE = 2000
+SLICE = 500
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 1 << 32, (BANDS * ROWS, 1), np.uint32) | np.uint32(1)
@@ -118,16 +118,8 @@ def odd_sketch(shingles: np.ndarray) -> tuple[int, bytes]:
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
-    for batch in batches:
-        ids, texts = [], []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
-            ids.append(doc_id)
-            texts.append(text.as_py() or b"")
-            if sum(map(len, texts[-1:])) > CHUNK_BYTES or len(texts) >= 500:
-                yield ids, texts
-                ids, texts = [], []
-        if ids:
-            yield ids, texts
+    for ids, texts in chunks(batches):
+        yield ids, [(text or "").encode() for text in texts]
 
 
 def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,6 +182,17 @@ def _compare(rows: pa.Table, limit: float, every: bool) -> pa.RecordBatch:
                                       names=["a", "b"])
 
 
+def _pieces(rows: pa.Table) -> Iterator[pa.Table]:
+    """Rows sorted by place, whole places at a time, in pieces whose pairs fit in memory."""
+    place = rows["place"].to_numpy()
+    ends = [*(np.flatnonzero(place[1:] != place[:-1]) + 1).tolist(), len(place)]
+    start = 0
+    for end, following in zip(ends, [*ends[1:], float("inf")], strict=True):
+        if following - start > SLICE:
+            yield rows.slice(start, end - start)
+            start = end
+
+
 def _candidates(members: DataFrame, limit: float, every: bool) -> DataFrame:
     """Pairs of different components in the buckets' slices that their sketches find similar."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,11 +202,13 @@ def _candidates(members: DataFrame, limit: float, every: bool) -> DataFrame:
             place = table["place"].to_numpy()
             last = int(np.searchsorted(place, place[-1]))
             if last or waiting and waiting[-1]["place"][-1].as_py() != place[0]:
-                yield _compare(pa.concat_tables([*waiting, table.slice(0, last)]), limit, every)
+                for piece in _pieces(pa.concat_tables([*waiting, table.slice(0, last)])):
+                    yield _compare(piece, limit, every)
                 waiting = []
             waiting.append(table.slice(last))
         if waiting:
-            yield _compare(pa.concat_tables(waiting), limit, every)
+            for piece in _pieces(pa.concat_tables(waiting)):
+                yield _compare(piece, limit, every)
 
     return members.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "a long, b long").distinct()
 
