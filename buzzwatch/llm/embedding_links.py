@@ -14,7 +14,8 @@ cosine in double precision.
 
 The tasks return counts and one link per vector and pair of shards that keeps
 its component together, never all pairs of a dense group. The number of pairs of
-shards grows with the square of the table; raise ``shard_size`` with it.
+shards grows with the square of the table, so shards should be as large as the
+memory of a task allows; the searches of a pair are dealt out to several tasks.
 
 Defined cases: vectors that are null, empty, zero or hold null or non-finite
 components link with nothing, nor do vectors of different lengths. Repeated
@@ -34,12 +35,16 @@ from pyspark.sql import functions as F
 from buzzwatch.llm.common import stored
 from buzzwatch.llm.components import components
 
-SHARD_SIZE = 4096
+SHARD_SIZE = 32768
+# Tasks that share the searches between two shards.
+PARTS = 4
 DEGREE = 16
 BEAM = 32
 # Searches that an audit repeats by a full scan, and the share of links that it must find.
 AUDITED, RECALL = 128, 0.98
 TOP_LAYER, LAYER_RATIO = 256, 8
+# Vectors that a layer takes up at a time, at most.
+GROUP = 1024
 # Vectors looked up at a time, and vectors whose neighbours a search visits in one step.
 LOOKED_UP, STEP = 256, 4
 
@@ -130,7 +135,7 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM) ->
         links = np.full((size, 2 * degree), -1, np.int32)
         done = 0
         while done < size:
-            new = np.arange(done, min(size, done + max(TOP_LAYER, done // 4)))
+            new = np.arange(done, min(size, done + min(max(TOP_LAYER, done // 4), GROUP)))
             near = vectors[new] @ vectors[new].T
             np.fill_diagonal(near, -np.inf)
             count = min(degree, max(len(new) - 1, 1))
@@ -230,7 +235,8 @@ def _compare_shards(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator
         same = row["shard"] == row["shard_q"]
         norms, own_norms = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
         counts, labels = np.zeros(len(own) + len(ids), np.int64), np.arange(len(own) + len(ids))
-        for a, b in find_links(graph, _unit(queries), limit - 1e-5):
+        for a, b in find_links(graph, _unit(queries[row["part"]::PARTS]), limit - 1e-5):
+            a = a * PARTS + row["part"]
             cosine = np.einsum("nd,nd->n", queries[a], vectors[b]) / (own_norms[a] * norms[b])
             true = (cosine >= limit) & (own_sizes[a] == sizes[b]) & (own[a] != ids[b])
             a, b = a[true], b[true]
@@ -238,7 +244,7 @@ def _compare_shards(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator
             if not same:
                 np.add.at(counts, len(own) + b, own_weights[a])
             _join(labels, a, b if same else len(own) + b)
-        linked = np.flatnonzero(counts)
+        linked = np.flatnonzero((counts > 0) | (labels != np.arange(len(labels))))
         both = np.concatenate([own, ids])
         yield pa.RecordBatch.from_arrays([pa.array(both[linked]), pa.array(counts[linked]), pa.array(both[labels[linked]])],
                                          names=["id", "n", "other"])
@@ -259,8 +265,9 @@ def embedding_links(vectors: DataFrame, limit: float = 0.9, shard_size: int = SH
                     .select("id", "weight", "embedding", "shard").groupBy("shard").applyInArrow(_build_shard, SHARD), "graphs")
     asking = graphs.select(*(F.col(c).alias(f"{c}_q") for c in ("shard", "ids", "weights", "sizes", "vectors")),
                            F.explode(F.sequence("shard", F.lit(max(shards, 1) - 1).cast("long"))).alias("shard"))
-    tasks = max(1, shards * (shards + 1) // 2)
-    found = stored(graphs.join(asking, "shard").repartition(tasks)
+    tasks = max(1, shards * (shards + 1) // 2 * PARTS)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    found = stored(graphs.join(asking, "shard").withColumn("part", parts).repartition(tasks)
                    .mapInArrow(lambda batches: _compare_shards(batches, limit), "id long, n long, other long"), "found")
     labels = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
