@@ -4,9 +4,9 @@ A text is its set of distinct five-word shingles, after A-Z are lower-cased.
 Two texts are linked if the Jaccard similarity of their sets reaches a limit.
 
 1. Texts with equal sets form a class, and one of each class goes on.
-2. MinHash values in bands put similar texts into common buckets. At a
-   similarity of 0.85, two texts share none of the 28 buckets in two of a
-   million cases.
+2. MinHash values in bands put similar texts into common buckets. There are as
+   many bands as the limit needs: two texts just as similar as that share no
+   bucket in two of a million cases at most.
 3. In a bucket, odd sketches say which texts may be linked. An odd sketch folds
    MinHash samples (the smallest hash in each of 1024 ranges) into a bitmap of
    parities; the number of bits in which two bitmaps differ gives the samples
@@ -28,7 +28,9 @@ in one class. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -41,7 +43,8 @@ from buzzwatch.llm.common import chunks, stored
 from buzzwatch.llm.components import components
 
 SHINGLE = 5
-BANDS, ROWS = 28, 6
+# MinHash values in a band, and how often two texts at the limit may share no band.
+ROWS, MISSED = 6, 2e-6
 # Bands of the first round, enough to join most groups of similar texts.
 FIRST_BANDS = 4
 RANGES, SKETCH_BITS = 1024, 2048
@@ -51,8 +54,6 @@ MARGIN = 0.05
 SLICE = 500
 
 _random = np.random.default_rng(20)
-_FACTORS = _random.integers(1, 1 << 32, (BANDS * ROWS, 1), np.uint32) | np.uint32(1)
-_TERMS = _random.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint32)
 _BYTES = _random.integers(1, 1 << 64, 256, np.uint64)
 _BYTES[65:91] = _BYTES[97:123]
 _PLACES = _random.integers(1, 1 << 64, SHINGLE, np.uint64) | np.uint64(1)
@@ -97,16 +98,29 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     return sets
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_count(limit: float) -> int:
+    """The bands that a limit needs: 28 for 0.85, 44 for 0.8."""
+    return max(FIRST_BANDS, math.ceil(math.log(MISSED) / math.log1p(-min(limit, 0.99) ** ROWS)))
+
+
+@lru_cache
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The factors and terms of n hash functions."""
+    rng = np.random.default_rng(21)
+    return rng.integers(1, 1 << 32, (n, 1), np.uint32) | np.uint32(1), rng.integers(0, 1 << 32, (n, 1), np.uint32)
+
+
+def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
     """One key for each band of MinHash values."""
-    least = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
+    factors, terms = _hash_functions(bands * ROWS)
+    least = np.full(bands * ROWS, 0xFFFFFFFF, np.uint32)
     small = (shingles >> np.uint64(16)).astype(np.uint32)
     for start in range(0, len(small), 4096):
-        part = small[start:start + 4096] * _FACTORS
-        part += _TERMS
+        part = small[start:start + 4096] * factors
+        part += terms
         np.minimum(least, part.min(axis=1), out=least)
-    places = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64).reshape(BANDS, ROWS)
-    return _mixed(_mixed(least.reshape(BANDS, ROWS) + (places << np.uint64(32))).sum(axis=1)).view(np.int64)
+    places = np.arange(1, bands * ROWS + 1, dtype=np.uint64).reshape(bands, ROWS)
+    return _mixed(_mixed(least.reshape(bands, ROWS) + (places << np.uint64(32))).sum(axis=1)).view(np.int64)
 
 
 def odd_sketch(shingles: np.ndarray) -> tuple[int, bytes]:
@@ -122,7 +136,7 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], list[
         yield ids, [(text or "").encode() for text in texts]
 
 
-def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def signatures(docs: DataFrame, bands: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: the size of its set, a digest of the set, its band keys and its odd sketch."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
                         ("bands", pa.list_(pa.int64())), ("samples", pa.int32()), ("sketch", pa.binary())])
@@ -135,7 +149,7 @@ def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
                 if len(found):
                     samples, sketch = odd_sketch(found)
                     row |= {"digest": blake2b(found.tobytes(), digest_size=16).digest(),
-                            "bands": band_keys(found), "samples": samples, "sketch": sketch}
+                            "bands": band_keys(found, bands), "samples": samples, "sketch": sketch}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -277,7 +291,7 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, limit: float = 0.85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to."""
-    signed = stored(signatures(docs, doc_id, text), "signatures")
+    signed = stored(signatures(docs, band_count(limit), doc_id, text), "signatures")
     digests = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
     first = F.min_by(F.struct("n_shingles", "bands", "samples", "sketch"), "doc_id")
     classes = stored(signed.where("digest IS NOT NULL").groupBy("digest").agg(

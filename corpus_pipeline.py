@@ -17,6 +17,10 @@ from buzzwatch.llm.queries import read_documents
 from buzzwatch.llm.wordpieces import tokenizer_path
 
 
+# The similarity from which on two documents count as copies of one text.
+NEAR = 0.8
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """Bring the stated length of changed texts up to date."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
@@ -29,7 +33,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, NEAR)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,6 +37,19 @@ def test_decisions_take_effect(spark):
     assert sorted((r.doc_id, r.text) for r in encoded.collect()) == sorted((r.doc_id, r.text) for r in mixed.collect())
 
 
+def test_near_copies_from_four_fifths_on_are_dropped(spark):
+    def copies(name, changed):
+        """Two texts of 100 shingles, of which the last ones differ."""
+        words = [f"{name}{i}" for i in range(104)]
+        return [" ".join(words), " ".join(words[:-changed] + [f"new{w}" for w in words[-changed:]])]
+
+    # Similarities of 89/111 = 0.802 and 88/112 = 0.786.
+    texts = [text for i in range(20) for text in copies(f"near{i}x", 11)] + copies("far", 12)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {*range(0, 40, 2), 40, 41}
+
+
 def test_odd_and_no_documents(spark, odd_documents, no_documents):
     for docs in (odd_documents, no_documents):
         results = staged(spark, docs)
