@@ -48,8 +48,11 @@ ROWS, MISSED = 6, 2e-6
 # Bands of the first round, enough to join most groups of similar texts.
 FIRST_BANDS = 4
 RANGES, SKETCH_BITS = 1024, 2048
-# How far a sketch's estimate may be from the similarity.
-MARGIN = 0.05
+# How far a sketch's estimate may be below the similarity: about five standard deviations, and more for sets of up to
+# SMALL shingles, where a single collision counts.
+MARGIN, SMALL_MARGIN, SMALL = 0.1, 0.2, 200
+# How far above the limit an estimate makes a good partner.
+SURE = 0.05
 # Texts of a bucket that are compared in one place.
 SLICE = 500
 
@@ -181,13 +184,13 @@ def _compare(rows: pa.Table, limit: float, every: bool) -> pa.RecordBatch:
         i = i[np.minimum(n[i], n[i + step]) >= limit * np.maximum(n[i], n[i + step])]
         i = i[(bands[i] == bands[i + step]).argmax(axis=1) == band[i]]
         near = _similarity(n, samples, sketch, i, i + step, limit)
-        passed = near >= limit - MARGIN
+        passed = near >= limit - np.where(np.maximum(n[i], n[i + step]) <= SMALL, SMALL_MARGIN, MARGIN)
         found.append((i[passed], i[passed] + step, near[passed]))
     i, j, near = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
     if not every and len(i):
         # Each component's choice: the smallest id among sure partners, else the most similar text.
         own, other, near = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([near, near])
-        sure = near >= limit + MARGIN
+        sure = near >= limit + SURE
         chooser = component[own]
         order = np.lexsort((ids[own], np.where(sure, ids[other], 0), np.where(sure, 0, -near), ~sure, chooser))
         first = order[np.concatenate([[True], chooser[order][1:] != chooser[order][:-1]])]

@@ -64,6 +64,17 @@ def test_groups_equal_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected(rows)
 
 
+def test_no_link_is_lost_to_a_sketch(spark):
+    # Pairs of 50 shingles each, 46 of them shared: a similarity of 0.852.
+    texts = []
+    for i in range(1000):
+        words = [f"w{i}x{k}" for k in range(54)]
+        texts += [" ".join(words), " ".join(words[:-4] + ["other"] * 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(2000)}
+
+
 def test_large_buckets_are_compared_in_slices(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SLICE", 8)
     rng = random.Random(5)
