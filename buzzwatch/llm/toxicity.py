@@ -7,7 +7,9 @@ exceptions: they stand in the same automaton and cancel the word's weight. The
 total weight and its share of the text's length give the score.
 
 Lexicon, exceptions and the last step are learned from a bounded sample of
-labelled texts.
+labelled texts. Where the sample holds a smaller part of the clean texts than of
+the toxic ones, or the other way round, the last step weights them accordingly,
+so scores follow the shares among all labelled texts.
 
 Defined cases: null and empty texts have no weight, like clean ones. Repeated
 documents get equal scores. If no text is labelled toxic, the lexicon is empty
@@ -110,6 +112,8 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
           sample: int = SAMPLE) -> Toxicity:
     """Learn from documents with a row (``doc_id``, ``toxic``) in ``labels``, at most ``sample`` of either kind."""
     known = labels.select(F.col(doc_id), F.col("toxic").cast("int").alias("toxic")).where(F.col(doc_id).isNotNull())
+    counts = known.where("toxic IN (0, 1)").groupBy("toxic").agg(F.count("*").alias("n"))
+    labelled = {r["toxic"]: r["n"] for r in counts.collect()}
     drawn = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64(F.lit("toxicity"), doc_id), doc_id).limit(sample)
              for kind in (0, 1)]
     # Bounded by the sample: an id and a label for each text.
@@ -125,7 +129,7 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
              .orderBy(F.desc(F.col("weight") * F.log1p("toxic")), "term").limit(LEXICON).collect())
     found = Toxicity({r["term"]: r["weight"] for r in terms})
     found.exceptions = _exceptions(texts, found, ratio)
-    return _fitted(texts, found)
+    return _fitted(texts, found, {kind: max(1.0, n / sample) for kind, n in labelled.items()})
 
 
 def _exceptions(texts: DataFrame, found: Toxicity, ratio: Column) -> dict[str, float]:
@@ -143,8 +147,11 @@ def _exceptions(texts: DataFrame, found: Toxicity, ratio: Column) -> dict[str, f
     return {r["term"]: -max(weights.get(t, 0.0) for t in r["term"].split()) for r in rows}
 
 
-def _fitted(texts: DataFrame, found: Toxicity) -> Toxicity:
-    """Fit the last step, a logistic regression on the two features, to the sample."""
+def _fitted(texts: DataFrame, found: Toxicity, stands_for: dict[int, float]) -> Toxicity:
+    """Fit the last step, a logistic regression on the two features, to the sample.
+
+    A text of either kind counts as often as the number of labelled texts that it stands for.
+    """
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, bodies in chunks(batches):
             total, share = zip(*(found.features(b) for b in bodies), strict=True)
@@ -154,11 +161,12 @@ def _fitted(texts: DataFrame, found: Toxicity) -> Toxicity:
     rows = texts.mapInArrow(measure, "toxic int, total double, share double").toArrow()
     y = rows["toxic"].to_numpy().astype(float)
     x = np.column_stack([np.ones(len(y)), rows["total"].to_numpy(), rows["share"].to_numpy()])
+    weight = np.where(y == 1, stands_for[1], stands_for[0])
     beta = np.zeros(3)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3)
-        beta += np.linalg.solve(hessian, x.T @ (y - p) - 1e-2 * beta)
+        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3)
+        beta += np.linalg.solve(hessian, x.T @ (weight * (y - p)) - 1e-2 * beta)
     found.final = tuple(beta.tolist())
     return found
 

@@ -58,6 +58,17 @@ def test_toxicity_sees_through_disguises(spark, odd_documents, no_documents):
     assert toxicity.learn(docs, no_documents.select("doc_id", F.lit(1).alias("toxic"))).score("grumblot") == 0
 
 
+def test_toxicity_follows_the_shares_of_all_labels(spark):
+    # A word in all 60 toxic texts and in 60 of 540 clean ones.
+    rng = random.Random(12)
+    rows = [(i, " ".join([*rng.choices("abcdefgh", k=20), "grumblot" if i < 120 else "other"]), int(i < 60)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for sample in (1000, 60):
+        learned = toxicity.learn(docs.drop("toxic"), docs.drop("text"), sample=sample)
+        assert "grumbiot" in learned.weights
+        assert abs(sum(learned.score(text) for _, text, _ in rows) / len(rows) - 0.1) < 0.04
+
+
 # Patterns in their plain form; the library finds the same in linear time.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
