@@ -5,8 +5,9 @@ international phone numbers. A linear-chain conditional random field (CRF) adds
 spans in other forms, such as national phone numbers, disguised addresses, IPv6
 and secrets. It reads the shapes of words, learns from a small labelled table
 and is decoded by Viterbi for many stretches of text at once. A stretch reaches
-from three words before to three words after words with a digit or an "@";
-words elsewhere are never personal data to it.
+from three words before to three words after words with a digit, an "@" or one
+of its disguises, such as "(at)" and "[dot]"; words elsewhere are never personal
+data to it.
 
 Spans are (kind, start, end) in code points, the end exclusive. Spans of the
 CRF that overlap one of a pattern, or have too few digits, are dropped.
@@ -79,7 +80,9 @@ def pattern_spans(text: str) -> list[Span]:
 # ------------------------------------------------------------------- CRF
 
 _WORD = re.compile(r"\S+")
-_TRIGGER = re.compile(r"[0-9@]")
+# Starts with a set of characters, for which searches are fast.
+_TRIGGER = re.compile(r"[0-9@(\[](?:(?<=[0-9@])|(?i:at|dot)[)\]])")
+_DISGUISE = re.compile(r"[(\[](at|dot)[)\]]", re.IGNORECASE)
 REACH = 3
 # Rows of the weight table; features are hashed into them.
 ROWS = 1 << 12
@@ -110,7 +113,7 @@ def _features(shape: str, cue: str) -> tuple[int, ...]:
 
 
 def _word_features(word: str) -> tuple[int, ...]:
-    plain = word.strip(_OUTSIDE)
+    plain = _DISGUISE.sub(lambda m: ("@" if len(m[1]) == 2 else ".") * len(m[0]), word).strip(_OUTSIDE)
     return _features(plain[:64].translate(_SHAPE), plain.lower() if plain.isalpha() and len(plain) < 12 else "")
 
 
@@ -210,7 +213,7 @@ def viterbi(weights: np.ndarray, pairs: np.ndarray, sentences: Sequence[Sequence
 
 
 def _stretches(text: str) -> list[list[tuple[int, int]]]:
-    """The word positions of stretches around words with a digit or an "@"."""
+    """The word positions of stretches around words with a digit, an "@" or a disguise of it."""
     found: list[list[tuple[int, int]]] = []
     done = 0
     while (trigger := _TRIGGER.search(text, done)) is not None:

@@ -112,6 +112,16 @@ def test_the_field_adds_forms_and_leaves_numbers_alone(odd_documents):
     assert len(rows) == odd_documents.count()
 
 
+def test_disguised_addresses_in_texts_without_digits():
+    weights, pairs = personal_data.train()
+    # The addresses are made up for the test.
+    addresses = ["jane.doe(at)example.org", "info[at]example.com", "sales(at)example(dot)net", "Office(AT)Example(DOT)com"]
+    texts = [f"please write to {address} for details" for address in addresses] + ["we looked (at) the house [sic] again"]
+    found = [[text[a:b] for a, _, b in own] for text, (_, own) in zip(texts, personal_data.find_spans(texts, weights, pairs),
+                                                                        strict=True)]
+    assert found == [*([a] for a in addresses), []]
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(11)
     centres = rng.normal(size=(60, 24))
