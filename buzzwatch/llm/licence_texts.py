@@ -1,4 +1,12 @@
-"""Known licence texts and notices, by SPDX identifier."""
+"""Known licence texts and notices, by SPDX identifier.
+
+Short licences stand here without a title, long ones in ``licence_files`` with
+the title that is part of them.
+"""
+
+import re
+from collections.abc import Iterator
+from pathlib import Path
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
@@ -61,6 +69,40 @@ required.
 3. This notice may not be removed or altered from any source distribution.""",
 }
 
+# First lines of licence files above these texts.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "Expat License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "ISC License (ISCL)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)", "0BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "BSD License",
+                     'BSD 2-Clause "Simplified" License', "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "BSD License",
+                     'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License"),
+    "Zlib": ("zlib License", "The zlib License", "zlib/libpng License", "The zlib/libpng License"),
+}
+
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def forms() -> Iterator[tuple[str, str]]:
+    """Each known licence in the forms in which files hold it, as (identifier, text)."""
+    for name, text in TEXTS.items():
+        # Lists come with numbers or with bullets.
+        for body in {text: None, re.sub(r"(?m)^[0-9]\. ", "* ", text): None}:
+            yield name, body
+            yield from ((name, f"{title}\n\n{body}") for title in TITLES.get(name, ()))
+    for file in sorted((Path(__file__).parent / "licence_files").glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        yield file.stem, text
+        if _TERMS_END in text:
+            # Without the advice on how to apply the licence.
+            yield file.stem, text[:text.index(_TERMS_END)]
+            yield file.stem, text[:text.index(_TERMS_END) + len(_TERMS_END)]
+        if "[yyyy]" in text:
+            # With the owner's name filled in, the line is a copyright line like any other.
+            yield file.stem, re.sub(r"(?m)^.*\[yyyy\].*$", "", text)
+
+
 NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    'Licensed under the Apache License, Version 2.0 (the "License").',

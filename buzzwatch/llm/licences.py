@@ -18,17 +18,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzwatch.llm.common import free_names
-from buzzwatch.llm.licence_texts import NOTICES, TEXTS
+from buzzwatch.llm.licence_texts import NOTICES, forms
 
 # Equivalent spellings, after case and punctuation are gone.
 SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial",
              "acknowledgement": "acknowledgment", "organisation": "organization", "favour": "favor",
-             "merchantibility": "merchantability", "per cent": "percent", "copyright owner": "copyright holder"}
+             "merchantibility": "merchantability", "per cent": "percent", "copyright owner": "copyright holder",
+             "https": "http"}
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without empty lines and copyright lines."""
-    copyright_line = r"(?m)^[^\p{L}\p{N}\n]*(?:\(c\)|©|copyright\s+(?:\(c\)|©|\d)|all rights reserved)[^\n]*$"
+    # A long "(c)" without a year is an item of a list.
+    copyright_line = (r"(?m)^[^\p{L}\p{N}\n]*(?:\(c\)(?=[^\n]*\d{4}|[^\n]{0,50}$)|©|"
+                      r"copyright\s+(?:\(c\)|©|\d)|all rights reserved)[^\n]*$")
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), copyright_line, "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS.items():
@@ -36,28 +39,40 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
+def canonical_text(lines: Column) -> Column:
+    """Canonical lines as one text, in which spellings of two words may have been broken over two lines."""
+    text = F.array_join(lines, " ")
+    for spelling, usual in SPELLINGS.items():
+        if " " in spelling:
+            text = F.replace(text, F.lit(spelling), F.lit(usual))
+    return text
+
+
 def digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def known_digests(spark: SparkSession, texts: Mapping[str, str], notices: Mapping[str, Iterable[str]]) -> DataFrame:
+def known_digests(spark: SparkSession, texts: Iterable[tuple[str, str]], notices: Mapping[str, Iterable[str]]) -> DataFrame:
     """The digests of known texts, as many rows as the caller names."""
-    rows = [(name, text) for name, text in texts.items()] + [(n, line) for n, lines in notices.items() for line in lines]
+    rows = [*texts] + [(n, line) for n, lines in notices.items() for line in lines]
     known = spark.createDataFrame(rows, "licence string, text string")
-    return known.select(digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest"), "licence").dropDuplicates(["digest"])
+    return known.select(digest(canonical_text(canonical_lines(F.col("text")))).alias("digest"), "licence").dropDuplicates(["digest"])
 
 
 def scan(docs: DataFrame, licence: str = "licence", notices: str = "notices", text: str = "text",
-         known_texts: Mapping[str, str] = TEXTS, known_notices: Mapping[str, Iterable[str]] = NOTICES) -> DataFrame:
-    """Add the licence that a document consists of (or null), and the licences that single lines name."""
-    known = known_digests(docs.sparkSession, known_texts, known_notices)
+         known_texts: Iterable[tuple[str, str]] | None = None, known_notices: Mapping[str, Iterable[str]] = NOTICES) -> DataFrame:
+    """Add the licence that a document consists of (or null), and the licences that single lines name.
+
+    ``known_texts`` are pairs of a licence and its text, by default all forms of the known licences.
+    """
+    known = known_digests(docs.sparkSession, forms() if known_texts is None else known_texts, known_notices)
     lines, key = free_names(docs, "canonical_lines", "canonical_digest")
     found = (docs.withColumn(lines, canonical_lines(F.col(text)))
-             .withColumn(key, digest(F.array_join(F.col(lines), " ")))
+             .withColumn(key, digest(canonical_text(F.col(lines))))
              .join(F.broadcast(known.select(F.col("digest").alias(key), F.col("licence").alias(licence))), key, "left"))
     # The notices are a few dozen, so the lines are looked up in a constant; only lines as short as a notice can be one.
     longest = max((len(line) for group in known_notices.values() for line in group), default=0)
-    entries = [x for row in known.collect() for x in (F.lit(row["digest"]), F.lit(row["licence"]))]
+    entries = [x for row in known_digests(docs.sparkSession, (), known_notices).collect() for x in (F.lit(row["digest"]), F.lit(row["licence"]))]
     of_lines = F.transform(F.filter(F.col(lines), lambda line: F.length(line) <= longest),
                            lambda line: F.element_at(F.create_map(*entries), digest(line)))
     return found.withColumn(notices, F.array_sort(F.array_distinct(F.array_compact(of_lines)))).drop(lines, key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +96,22 @@ def test_licences_by_canonical_text(spark, odd_documents):
     found = {r.doc_id: (r.licence, r.notices) for r in licences.scan(docs).collect()}
     assert found == {0: ("MIT", []), 1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, [])}
     assert licences.scan(odd_documents).count() == odd_documents.count()
+
+
+def test_licence_files_in_their_usual_form(spark):
+    def file(name):
+        return (Path(licence_texts.__file__).parent / "licence_files" / f"{name}.txt").read_text()
+
+    # The owners are made up for the test.
+    owner = "Copyright (c) 2020, Someone\nAll rights reserved."
+    apache = file("Apache-2.0")
+    texts = [(name, f"{title}\n\n{owner}\n\n{licence_texts.TEXTS[name]}\n") for name, title in (
+        ("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("ISC", "ISC License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+        ("BSD-3-Clause", "BSD 3-Clause License"), ("Zlib", "zlib License"))]
+    texts += [(name, file(name)) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")]
+    texts += [("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Someone")),
+              ("Apache-2.0", apache[:apache.index("APPENDIX")]), ("Apache-2.0", " ".join(apache.split())),
+              ("GPL-3.0", file("GPL-3.0").replace("https:", "http:")), (None, apache[:5000])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.licence for r in licences.scan(docs).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(texts)}
