@@ -16,10 +16,12 @@ from buzzwatch.llm import (
     licences,
     mixing,
     near_duplicates,
+    page_text,
     personal_data,
     quality,
     token_files,
     toxicity,
+    word_runs,
 )
 from buzzwatch.llm.common import stored, words
 from buzzwatch.llm.wordpieces import tokenizer_path
@@ -117,3 +119,25 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The size of every document's shingle set, and the first document of its group of near duplicates."""
     found = near_duplicates.near_duplicates(read_documents(spark, root))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
+    return pages.select("page_id", "url", page_text.page_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of every document, the strongest one, and digests of all runs and of the text without them."""
+    def stronger(a: Column, b: Column) -> Column:
+        """Orders runs by their repetitions, then by start and period."""
+        more = b["length"] * a["period"] - a["length"] * b["period"]
+        return F.signum(F.when(more != 0, more).when(a["start"] != b["start"], a["start"] - b["start"])
+                        .otherwise(a["period"] - b["period"])).cast("int")
+
+    found = word_runs.word_runs(docs, with_text=False).withColumn("best", F.get(F.array_sort("runs", stronger), F.lit(0)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+                        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), "collapsed_sha256")
