@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -56,3 +58,16 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str |
             end = max(start + 1, int(np.searchsorted(sizes, before + CHUNK_BYTES, side="right")))
             yield ids[start:end], texts.slice(start, end - start).to_pylist()
             start = end
+
+
+def release_memory() -> None:
+    """Give memory that a finished task no longer needs back to the system.
+
+    Spark keeps Python workers for later tasks. What they hold on to would
+    otherwise add up beside the workers of those tasks.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

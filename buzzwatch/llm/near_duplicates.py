@@ -18,8 +18,10 @@ A bucket of n similar texts has n * n / 2 links, of which n - 1 are enough to
 connect it. Each component, at first a single text, therefore proposes one
 partner in each bucket. Once those links have merged the buckets, only pairs
 between different components are left to look at, and a pair only counts in the
-first bucket that its texts share. Large buckets are dealt out in slices, so
-that each such pair still meets in one of them.
+first bucket that its texts share. Where sketches leave some of them undecided,
+the whole sets come to the bucket and are compared there. So no step passes on
+more pairs than it takes to join the texts of a bucket. Large buckets are dealt
+out in slices, so that each pair still meets in one of them.
 
 Defined cases: a text with fewer than five words is one shingle. Null texts and
 texts without words have an empty set and link with nothing. Repeated rows are
@@ -28,8 +30,9 @@ in one class. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -39,7 +42,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzwatch.llm.common import chunks, stored
+from buzzwatch.llm.common import chunks, release_memory, stored
 from buzzwatch.llm.components import components
 
 SHINGLE = 5
@@ -55,6 +58,10 @@ MARGIN, SMALL_MARGIN, SMALL = 0.1, 0.2, 200
 SURE = 0.05
 # Texts of a bucket that are compared in one place.
 SLICE = 500
+# Pairs to hold before each component's best partner is chosen among them.
+WAITING = 200_000
+# Shingles whose occurrence in all sets of a place is compared at a time.
+COLUMNS = 2048
 
 _random = np.random.default_rng(20)
 _BYTES = _random.integers(1, 1 << 64, 256, np.uint64)
@@ -155,6 +162,7 @@ def signatures(docs: DataFrame, bands: int, doc_id: str = "doc_id", text: str =
                             "bands": band_keys(found, bands), "samples": samples, "sketch": sketch}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema)
+        release_memory()
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(
         sign, "doc_id long, n_shingles long, digest binary, bands array<long>, samples int, sketch binary")
@@ -170,13 +178,15 @@ def _similarity(n: np.ndarray, samples: np.ndarray, sketch: np.ndarray, i: np.nd
     return shared / (RANGES * -np.expm1(-union / RANGES))
 
 
-def _compare(rows: pa.Table, limit: float, every: bool) -> pa.RecordBatch:
-    """Pairs to confirm among texts with the same ``place``, by which the rows are sorted."""
-    place, ids, component, n, samples = (rows[c].to_numpy() for c in ("place", "id", "component", "n_shingles", "samples"))
-    sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-    band, bands = rows["band"].to_numpy(), pc.list_flatten(rows["bands"]).to_numpy().reshape(len(ids), -1)
-    found = []
-    for step in range(1, len(ids)):
+def _similar_pairs(rows: pa.Table, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of different components with the same ``place`` whose sketches may reach the limit, and their similarity.
+
+    The rows are sorted by place. Pairs come in portions of at most one for each row.
+    """
+    place, component, n, samples = (rows[c].to_numpy() for c in ("place", "component", "n_shingles", "samples"))
+    sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(place), -1)
+    band, bands = rows["band"].to_numpy(), pc.list_flatten(rows["bands"]).to_numpy().reshape(len(place), -1)
+    for step in range(1, len(place)):
         together = place[step:] == place[:-step]
         if not together.any():
             break
@@ -185,20 +195,76 @@ def _compare(rows: pa.Table, limit: float, every: bool) -> pa.RecordBatch:
         i = i[(bands[i] == bands[i + step]).argmax(axis=1) == band[i]]
         near = _similarity(n, samples, sketch, i, i + step, limit)
         passed = near >= limit - np.where(np.maximum(n[i], n[i + step]) <= SMALL, SMALL_MARGIN, MARGIN)
-        found.append((i[passed], i[passed] + step, near[passed]))
-    i, j, near = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
-    if not every and len(i):
-        # Each component's choice: the smallest id among sure partners, else the most similar text.
-        own, other, near = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([near, near])
-        sure = near >= limit + SURE
-        chooser = component[own]
-        order = np.lexsort((ids[own], np.where(sure, ids[other], 0), np.where(sure, 0, -near), ~sure, chooser))
-        first = order[np.concatenate([[True], chooser[order][1:] != chooser[order][:-1]])]
-        i, j = own[first], other[first]
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))],
+        yield i[passed], i[passed] + step, near[passed]
+
+
+def _partners(rows: pa.Table, limit: float) -> pa.RecordBatch:
+    """One partner for each component: the smallest id among sure partners, else the most similar text."""
+    ids, component = rows["id"].to_numpy(), rows["component"].to_numpy()
+    own = other = np.zeros(0, np.int64)
+    near = np.zeros(0)
+    waiting, n_waiting = [], 0
+
+    def best() -> tuple[np.ndarray, ...]:
+        mine, theirs, similar = (np.concatenate(x) for x in zip((own, other, near), *waiting, strict=True))
+        sure, chooser = similar >= limit + SURE, component[mine]
+        order = np.lexsort((ids[mine], np.where(sure, ids[theirs], 0), np.where(sure, 0, -similar), ~sure, chooser))
+        first = order[np.append(True, chooser[order][1:] != chooser[order][:-1])[:len(order)]]
+        return mine[first], theirs[first], similar[first]
+
+    for i, j, similar in _similar_pairs(rows, limit):
+        waiting += [(i, j, similar), (j, i, similar)]
+        n_waiting += len(i)
+        if n_waiting > WAITING:
+            (own, other, near), waiting, n_waiting = best(), [], 0
+    own, other, near = best()
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[own], ids[other])), pa.array(np.maximum(ids[own], ids[other]))],
                                       names=["a", "b"])
 
 
+def _undecided(rows: pa.Table, limit: float) -> pa.RecordBatch:
+    """The texts for which a sketch leaves open whether another component's text in the same place is linked."""
+    needed = np.zeros(len(rows), bool)
+    for i, j, _ in _similar_pairs(rows, limit):
+        needed[i] = needed[j] = True
+    found = rows.select(["place", "id", "component"]).filter(pa.array(needed)).combine_chunks()
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.int64())
+                                       for column in found.columns], names=found.column_names)
+
+
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sets reach the limit, as a square table."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = count[column] > 1
+    row, column = np.repeat(np.arange(len(sets)), sizes)[common], (np.cumsum(count > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)))
+    starts = np.arange(0, int((count > 1).sum()), COLUMNS)
+    for start, a, b in zip(starts.tolist(), *(np.searchsorted(column, x).tolist() for x in (starts, starts + COLUMNS)), strict=True):
+        part = np.zeros((len(sets), COLUMNS), np.float32)
+        part[row[a:b], column[a:b] - start] = 1
+        shared += part @ part.T
+    return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+
+def _joining(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links that connect the same texts as all links do, one fewer than there are texts at most."""
+    a, b, left = [], [], linked.any(axis=1)
+    while left.any():
+        reached = [int(left.argmax())]
+        left[reached[0]] = False
+        while reached:
+            one = reached.pop()
+            new = np.flatnonzero(linked[one] & left).tolist()
+            left[new] = False
+            a += [one] * len(new)
+            b += new
+            reached += new
+    return a, b
+
+
 def _pieces(rows: pa.Table) -> Iterator[pa.Table]:
     """Rows sorted by place, whole places at a time, in pieces whose pairs fit in memory."""
     place = rows["place"].to_numpy()
@@ -210,24 +276,48 @@ def _pieces(rows: pa.Table) -> Iterator[pa.Table]:
             start = end
 
 
-def _candidates(members: DataFrame, limit: float, every: bool) -> DataFrame:
-    """Pairs of different components in the buckets' slices that their sketches find similar."""
+def _by_place(rows: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], columns: str) -> DataFrame:
+    """What ``work`` makes of rows that are brought together and sorted by ``place``, whole places at a time."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.Table] = []
         for batch in batches:
             table = pa.Table.from_batches([batch])
             place = table["place"].to_numpy()
-            last = int(np.searchsorted(place, place[-1]))
-            if last or waiting and waiting[-1]["place"][-1].as_py() != place[0]:
-                for piece in _pieces(pa.concat_tables([*waiting, table.slice(0, last)])):
-                    yield _compare(piece, limit, every)
+            last = int(np.searchsorted(place, place[-1])) if len(place) else 0
+            if last or waiting and len(place) and waiting[-1]["place"][-1].as_py() != place[0]:
+                yield from map(work, _pieces(pa.concat_tables([*waiting, table.slice(0, last)])))
                 waiting = []
-            waiting.append(table.slice(last))
+            waiting += [table.slice(last)] if len(place) else []
         if waiting:
-            for piece in _pieces(pa.concat_tables(waiting)):
-                yield _compare(piece, limit, every)
+            yield from map(work, _pieces(pa.concat_tables(waiting)))
+        release_memory()
+
+    return rows.repartition("place").sortWithinPartitions("place").mapInArrow(compare, columns)
+
+
+def _chosen(members: DataFrame, sets: DataFrame, limit: float) -> DataFrame:
+    """Links between components, at most one for each component and place."""
+    return _confirm(_by_place(members, lambda rows: _partners(rows, limit), "a long, b long").distinct(), sets, limit)
+
+
+def _remaining(members: DataFrame, sets: DataFrame, limit: float) -> DataFrame:
+    """Links that join all components with linked texts in the same place, found on whole sets."""
+    percent = round(100 * limit)
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        place, ids, component = (rows[c].to_numpy() for c in ("place", "id", "component"))
+        cuts = np.flatnonzero(np.append(True, place[1:] != place[:-1])).tolist()
+        a, b = [], []
+        for start, end in itertools.pairwise([*cuts, len(place)]):
+            texts = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"].slice(start, end - start)]
+            apart = component[start:end, None] != component[start:end]
+            for found, ends in zip((a, b), _joining(_linked(texts, percent) & apart), strict=True):
+                found += ids[start:end][ends].tolist()
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return members.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "a long, b long").distinct()
+    undecided = stored(_by_place(members, lambda rows: _undecided(rows, limit), "place long, id long, component long"),
+                       "undecided")
+    return _by_place(undecided.join(sets, "id"), links, "a long, b long")
 
 
 def _members(buckets: DataFrame, classes: DataFrame, found: DataFrame | None, all_pairs: bool) -> DataFrame:
@@ -277,6 +367,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, limit: float) -> DataFrame:
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        release_memory()
 
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -288,6 +379,7 @@ def _sets(docs: DataFrame) -> DataFrame:
         for ids, texts in _texts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in shingle_sets(texts)])],
                                              names=["id", "shingles"])
+        release_memory()
 
     return docs.mapInArrow(list_sets, "id long, shingles binary")
 
@@ -306,10 +398,9 @@ def near_duplicates(docs: DataFrame, limit: float = 0.85, doc_id: str = "doc_id"
     sets = stored(_sets(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text)).join(similar, "id", "left_semi")),
                   "shingles")
     links = found = None
-    for chosen, all_pairs, every in ((buckets.where(F.col("band") < FIRST_BANDS), False, False),
-                                     (buckets, True, False), (buckets, True, True)):
-        pairs = _candidates(_members(chosen, classes, found, all_pairs), limit, every)
-        new = stored(_confirm(pairs, sets, limit), "links")
+    for chosen, all_pairs, join in ((buckets.where(F.col("band") < FIRST_BANDS), False, _chosen),
+                                    (buckets, True, _chosen), (buckets, True, _remaining)):
+        new = stored(join(_members(chosen, classes, found, all_pairs), sets, limit), "links")
         links = new if links is None else links.unionAll(new)
         found = components(links)
     whole = digests.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))

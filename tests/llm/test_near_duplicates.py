@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from buzzwatch.llm import near_duplicates
 from buzzwatch.llm.components import components
 
@@ -108,3 +110,27 @@ def test_components_of_chains_and_stars(spark):
 
 def test_no_links(spark):
     assert components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_similar_texts_without_links_give_no_pairs(spark):
+    # Each text keeps about two thirds of a common one's shingles, so no two of them reach the limit.
+    rng = random.Random(9)
+    base = [f"b{i}" for i in range(120)]
+    texts = [" ".join([*base, *(f"x{rng.randrange(10 ** 9)}" for _ in range(30))]) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = near_duplicates.signatures(docs, near_duplicates.band_count(0.85)).withColumnRenamed("doc_id", "id")
+    sets = near_duplicates._sets(docs)
+    buckets = signed.selectExpr("id", "posexplode(bands) AS (band, bucket)")
+    members = near_duplicates._members(buckets, signed, None, True)
+    assert near_duplicates._by_place(members, lambda rows: near_duplicates._undecided(rows, 0.85),
+                                     "place long, id long, component long").count() > 1500
+    assert near_duplicates._remaining(members, sets, 0.85).count() == 0
+
+
+def test_links_join_what_all_links_join():
+    linked = np.zeros((7, 7), bool)
+    for i, j in ((0, 3), (3, 5), (0, 5), (1, 2), (2, 6)):
+        linked[i, j] = linked[j, i] = True
+    joined = brute_components(range(7), zip(*near_duplicates._joining(linked), strict=True))
+    assert joined == {0: 0, 3: 0, 5: 0, 1: 1, 2: 1, 6: 1, 4: 4}
+    assert len(near_duplicates._joining(linked)[0]) == 4
