@@ -42,7 +42,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from buzzwatch.llm.common import chunks
+from buzzwatch.llm.common import chunks, release_memory
 from buzzwatch.llm.wordpieces import WordEncoder, byte_alphabet, read_tokenizer
 
 # The 25 characters with the Unicode property White_Space.
@@ -50,8 +50,8 @@ WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u2
 WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 # A block ends with the text in which it reaches one of these.
-BLOCK_WORDS = 1_500_000
-BLOCK_DISTINCT = 400_000
+BLOCK_WORDS = 400_000
+BLOCK_DISTINCT = 100_000
 # This byte occurs in no UTF-8 text.
 BETWEEN = b"\xff"
 # Texts decoded at a time.
@@ -107,6 +107,7 @@ def code_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows, _ in _blocks(batches, block_words):
             yield pa.RecordBatch.from_pylist([{"block": block, **row} for row in rows], TEXTS)
+        release_memory()
 
     return docs.mapInArrow(code, from_arrow_schema(TEXTS))
 
@@ -122,6 +123,7 @@ def list_words(docs: DataFrame, parts: int, block_words: int = BLOCK_WORDS) -> D
             yield pa.RecordBatch.from_pylist(
                 [{"block": block, "part": int(part_of[slots[0]]) if words else 0, "slots": _pack(np.diff(slots, prepend=0)),
                   "words": _squeeze(BETWEEN.join([words[i] for i in slots.tolist()]))} for slots in groups], WORDS)
+        release_memory()
 
     return docs.mapInArrow(split, from_arrow_schema(WORDS))
 
@@ -140,6 +142,8 @@ def encode_words(words: DataFrame, definition: str, parts: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(
                 [{"block": row["block"], "slots": row["slots"], "counts": _pack(np.array([len(x) // 4 for x in found])),
                   "ids": _pack(np.frombuffer(b"".join(found), "<u4"))}], IDS)
+        encoder = known = None
+        release_memory()
 
     return words.repartition(parts, "part").mapInArrow(encode, from_arrow_schema(IDS))
 
@@ -163,6 +167,7 @@ def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         offsets = listed.offsets.to_numpy()[ends] - listed.offsets[0].as_py()
         parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), listed.flatten()))
         doc_ids += row["doc_ids"]
+    release_memory()
     return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.chunked_array(parts, pa.list_(pa.int32()))})
 
 
