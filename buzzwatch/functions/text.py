@@ -18,6 +18,8 @@ from buzzwatch.config import LINE_TERMINATOR, WORD_BOUNDARY, WORD_CHAR
 # Java's POSIX class for the 32 ASCII punctuation characters.
 _PUNCT_PATTERN = r"\p{Punct}"
 _WORD_RUN = WORD_CHAR + "+"
+# After a word run this also matches the empty string.
+_WORD_RUN_OR_ITS_END = rf"{_WORD_RUN}|(?<={WORD_CHAR})(?!{WORD_CHAR})"
 
 
 def strip_punctuation(col: Column) -> Column:
@@ -52,8 +54,7 @@ def distinct_word_tokens(col: Column) -> Column:
     The empty token stands for the empty term, which occurs as a word in every
     text holding a word character.
     """
-    tokens = F.array_distinct(word_tokens(col))
-    return F.when(F.size(tokens) > 0, F.concat(tokens, F.array(F.lit("")))).otherwise(tokens)
+    return F.array_distinct(F.regexp_extract_all(col, F.lit(_WORD_RUN_OR_ITS_END), 0))
 
 
 def has_word_char(col: Column) -> Column:

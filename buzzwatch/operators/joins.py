@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Rough per-row overhead of a broadcast hash relation, in bytes.
 _ROW_OVERHEAD = 64
@@ -31,3 +32,8 @@ def estimated_bytes(rows: int, chars: int) -> int:
 
 def may_broadcast(spark: SparkSession, rows: int, chars: int) -> bool:
     return estimated_bytes(rows, chars) <= broadcast_limit(spark)
+
+
+def broadcast_if_small(df: DataFrame, rows: int, chars: int = 0) -> DataFrame:
+    """``df``, marked for broadcasting if ``rows`` rows of it fit; else Spark chooses the join."""
+    return F.broadcast(df) if may_broadcast(df.sparkSession, rows, chars) else df

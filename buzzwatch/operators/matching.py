@@ -236,13 +236,17 @@ def _plain_hits(posts: DataFrame, text: Column, plain: DataFrame, small: bool) -
     """Hits of keywords that are word strings.
 
     A text may hold several keywords of a product. Only the smallest of those
-    counts as the hit, which each row can tell by itself, without a shuffle.
+    counts as the hit. Each row can tell by itself, from the words of its text,
+    which are taken once more for the few rows that it matters to.
     """
-    lookup = plain.join(plain.groupBy("product_id").agg(F.collect_set("token").alias("_keywords")), "product_id").distinct()
-    texts = posts.withColumn("_tokens", distinct_word_tokens(text))
-    hits = texts.select("*", F.explode("_tokens").alias("token")).join(F.broadcast(lookup) if small else lookup, "token")
-    smallest = F.array_min(F.array_intersect("_tokens", "_keywords"))
-    return hits.where(F.col("token") == smallest).select(*posts.columns, "product_id")
+    keywords = plain.groupBy("product_id").agg(F.collect_set("token").alias("all"))
+    # Wherever another keyword hits, the empty one does too.
+    least = F.when(F.array_contains("all", ""), F.array(F.lit(""))).otherwise(F.col("all"))
+    lookup = keywords.select("product_id", least.alias("_keywords")).select("*", F.explode("_keywords").alias("token"))
+    texts = posts.select("*", F.explode(distinct_word_tokens(text)).alias("token"))
+    hits = texts.join(F.broadcast(lookup) if small else lookup, "token")
+    smallest = F.array_min(F.array_intersect(distinct_word_tokens(text), F.col("_keywords")))
+    return hits.where((F.size("_keywords") == 1) | (F.col("token") == smallest)).select(*posts.columns, "product_id")
 
 
 def _has_rows(df: DataFrame) -> bool:

@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 from buzzwatch.config import TICK_SECONDS
 from buzzwatch.functions.ticks import tick_of, tick_start
+from buzzwatch.operators.joins import broadcast_if_small
 
 RATE_MODES = ("delta", "percent")
 # Bounds on the ticks one (subject, block) window partition spans and on the
 # number of blocks per subject; the block offsets table is therefore at most
-# MAX_BLOCKS rows per subject and is always broadcast.
+# MAX_BLOCKS rows per subject.
 MIN_BLOCK_TICKS = 1024
 MAX_BLOCKS = 256
 
@@ -71,8 +72,7 @@ def continue_means(events: DataFrame, state: DataFrame, keys: list[str], last: i
 
     ``events`` holds ``keys``, ``tick`` and ``mentions`` (raw rows of weight 1
     or pre-counted rows); events at or before a subject's ``t0`` are ignored.
-    ``state`` holds one row per subject: ``keys``, ``s0``, ``n0``, ``t0``; it is
-    as small as the number of subjects and is broadcast.  With
+    ``state`` holds one row per subject: ``keys``, ``s0``, ``n0``, ``t0``.  With
     ``dense=False`` only ticks holding mentions are returned.  With
     ``emit_from`` only ticks from that one on are returned (the sums still
     count every earlier tick); the dense expansion then skips the rest.
@@ -86,15 +86,16 @@ def running_sums(events: DataFrame, state: DataFrame, keys: list[str], last: int
     span = F.lit(last) - F.col("t0")
     size = F.greatest(F.lit(MIN_BLOCK_TICKS), F.ceil(span / F.lit(MAX_BLOCKS))).cast("bigint")
     subj = state.where(span > 0).select(*keys, "s0", "n0", "t0", size.alias("_size"))
+    n_subjects = subj.count()
     blocks = F.floor((span - 1) / F.col("_size")).cast("bigint")
     seeds = subj.select(*keys, "t0", "_size", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks)).alias("_b"))
     seeds = seeds.select(*keys, (F.col("t0") + 1 + F.col("_b") * F.col("_size")).alias("tick"),
                          F.lit(0).cast("bigint").alias("mentions"))
-    inside = (events.join(F.broadcast(subj.select(*keys, "t0")), keys)
+    inside = (events.join(broadcast_if_small(subj.select(*keys, "t0"), n_subjects), keys)
               .where((F.col("tick") > F.col("t0")) & (F.col("tick") <= F.lit(last)))
               .select(*keys, "tick", F.col("mentions").cast("bigint").alias("mentions")))
     sparse = (inside.unionByName(seeds).groupBy(*keys, "tick").agg(F.sum("mentions").alias("mentions"))
-              .join(F.broadcast(subj), keys)
+              .join(broadcast_if_small(subj, n_subjects), keys)
               .withColumn("_block", F.floor((F.col("tick") - start) / F.col("_size")).cast("bigint")))
     # The sparse counts are small (subjects x active ticks) and read twice
     # below; checkpointing them runs the scan of the feed once and cuts the
@@ -109,11 +110,9 @@ def running_sums(events: DataFrame, state: DataFrame, keys: list[str], last: int
     totals = running.groupBy(*keys, "_block").agg(F.max("_local").alias("_total"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    summed = running.join(F.broadcast(offsets), [*keys, "_block"]).withColumn(
+    return running.join(broadcast_if_small(offsets, n_subjects * MAX_BLOCKS), [*keys, "_block"]).withColumn(
         "_sum", F.col("s0") + F.col("_local") + F.col("_offset"))
 
-    return summed
-
 
 def means(summed: DataFrame, keys: list[str], last: int, mode: str = "delta", dense: bool = True,
           emit_from: int | None = None) -> DataFrame:

@@ -179,14 +179,17 @@ class Monitor:
         return self.brand_alerts(emit_from).unionByName(self.product_alerts(emit_from))
 
     def brand_alerts_as_of(self, edits: DataFrame) -> DataFrame:
-        history = rules.threshold_history(self.rules_table, edits)
-        return alerts.fire_brand_rules_as_of(self.brand_rates(), rules.brand_rules(self.rules_table), history,
-                                             self.options.stamp, self.options.seconds)
+        own = rules.brand_rules(self.rules_table)
+        return alerts.fire_split(
+            self.brand_rates, rules.threshold_history(self.rules_table, edits),
+            lambda rates, history: alerts.fire_brand_rules_as_of(rates, own, history, self.options.stamp, self.options.seconds))
 
     def product_alerts_as_of(self, edits: DataFrame) -> DataFrame:
-        history = rules.threshold_history(self.rules_table, edits)
-        return alerts.fire_product_rules_as_of(self.product_rates(), rules.product_rules(self.rules_table), history,
-                                               self.options.stamp, self.options.seconds)
+        own = rules.product_rules(self.rules_table)
+        return alerts.fire_split(
+            self.product_rates, rules.threshold_history(self.rules_table, edits),
+            lambda rates, history: alerts.fire_product_rules_as_of(rates, own, history, self.options.stamp,
+                                                                   self.options.seconds))
 
     def notifications_as_of(self, edits: DataFrame) -> DataFrame:
         return self.brand_alerts_as_of(edits).unionByName(self.product_alerts_as_of(edits))

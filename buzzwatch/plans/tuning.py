@@ -76,7 +76,9 @@ def backtest(monitor: Monitor, thresholds: DataFrame) -> DataFrame:
 
     subjects = monitor.watched.select(product_key(F.col("product_id")).alias("subject_key")).distinct().unionByName(
         monitor.spark.range(1).select(F.lit(BRAND_SUBJECT).alias("subject_key")))
-    found = judged(False, thresholds.where("threshold > 0")).unionByName(judged(True, thresholds.where("threshold <= 0")))
+    found = judged(False, thresholds.where("threshold > 0"))
+    if thresholds.where("threshold <= 0").limit(1).count():
+        found = found.unionByName(judged(True, thresholds.where("threshold <= 0")))
     # Every subject is judged by every threshold, both of which are configuration.
     return (subjects.join(thresholds).join(found, ["subject_key", "threshold"], "left")
             .select("subject_key", "threshold", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("fires", "rises"))))
