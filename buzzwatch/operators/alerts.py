@@ -10,13 +10,15 @@ equality on ``product_id`` and becomes a broadcast hash join.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzwatch import schemas
 from buzzwatch.config import BRAND_NOTIFICATION, PRODUCT_NOTIFICATION, TICK_SECONDS
 from buzzwatch.functions.ticks import tick_end
+from buzzwatch.operators import rules as rule_tables
 
 NOTIFICATION_COLUMNS = [f.name for f in schemas.NOTIFICATIONS.fields]
 
@@ -113,3 +115,64 @@ def _fire_against_intervals(rates: DataFrame, intervals: DataFrame, seconds: int
     cond = ((F.col("_from").isNull() | (F.col("_from") <= end)) & (F.col("_to").isNull() | (end < F.col("_to")))
             & (F.col("_th") <= F.col("rate")))
     return rates.join(F.broadcast(iv), cond)
+
+
+def subject_notifications(series: Callable[[bool], DataFrame], key: str, rules_table: DataFrame,
+                          history: DataFrame | None = None, scoped: bool = False, stamp: str = "processing",
+                          seconds: int = TICK_SECONDS, brand: bool = True, products: bool = True) -> DataFrame:
+    """Notifications of series that the column ``key`` tells apart, as ``brand`` or ``product:<id>``.
+
+    ``series`` gives their rates, with all quiet ticks or without, as in
+    ``fire_split``. With a ``history`` of thresholds, each tick is judged
+    against those in force at its end.
+    """
+    def brand_rates(dense: bool) -> DataFrame:
+        return series(dense).where(F.col(key) == "brand")
+
+    def product_rates(dense: bool) -> DataFrame:
+        product_id = F.regexp_extract(key, r"^product:(-?\d+)$", 1)
+        return series(dense).where(product_id != "").withColumn("product_id", product_id.cast("bigint"))
+
+    of_brand, of_products = rule_tables.brand_rules(rules_table), rule_tables.product_rules(rules_table)
+    found = []
+    if brand and history is None:
+        found.append(fire_split(brand_rates, of_brand, lambda r, own: fire_brand_rules(r, own, stamp, seconds)))
+    elif brand:
+        found.append(fire_split(brand_rates, history,
+                                lambda r, past: fire_brand_rules_as_of(r, of_brand, past, stamp, seconds)))
+    if products and history is None:
+        found.append(fire_split(product_rates, of_products,
+                                lambda r, own: fire_product_rules(r, own, scoped, stamp, seconds)))
+    elif products:
+        found.append(fire_split(product_rates, history,
+                                lambda r, past: fire_product_rules_as_of(r, of_products, past, stamp, seconds)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def summarize_firings(rates: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule that fires: how often, first and last tick, strongest rate and number of products.
+
+    ``rates`` holds ``tick``, ``rate`` and ``product_id``, which is null for the
+    brand. Each rate is placed among the sorted thresholds, which are
+    configuration; what is counted in each place is then added up from the top,
+    so no row is made for a single firing.
+    """
+    spark = rates.sparkSession
+    judged = rules.where(F.col("threshold").isNotNull() & ~F.isnan("threshold"))
+    steps = sorted({row["threshold"] for row in judged.select("threshold").distinct().collect()})
+    places = spark.createDataFrame(list(enumerate(steps, 1)), "place int, threshold double")
+    reached = F.size(F.filter(F.array(*map(F.lit, steps)), lambda threshold: threshold <= F.col("rate")))
+    placed = (rates.withColumn("place", reached).where("place > 0").groupBy("place", "product_id")
+              .agg(F.count("*").alias("n"), F.min("tick").alias("first"), F.max("tick").alias("last"),
+                   F.max("rate").alias("top")))
+    highest = (placed.where("product_id IS NOT NULL").groupBy("product_id").agg(F.max("place").alias("place"))
+               .groupBy("place").agg(F.count("*").alias("new_products")))
+    totals = placed.groupBy("place").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"),
+                                         F.max("top").alias("top"))
+    # One row for each threshold.
+    above = Window.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = places.join(totals, "place", "left").join(highest, "place", "left").select(
+        "threshold", F.sum("n").over(above).alias("fires"), F.min("first").over(above).alias("first_tick"),
+        F.max("last").over(above).alias("last_tick"), F.max("top").over(above).alias("max_rate"),
+        F.coalesce(F.sum("new_products").over(above), F.lit(0)).alias("products"))
+    return judged.select("rule_id", "threshold").join(summed.where("fires > 0"), "threshold").drop("threshold")

@@ -264,12 +264,4 @@ def notifications_rule_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_summary(spark: SparkSession, root: str) -> DataFrame:
-    return summarize_alerts(Monitor.from_tables(spark, root).notifications())
-
-
-def summarize_alerts(notes: DataFrame) -> DataFrame:
-    """Per rule: how often, first and last tick, strongest rate and distinct products."""
-    rule_id = F.coalesce(F.col("brand_rule_id"), F.col("product_rule_id"))
-    return notes.groupBy(rule_id.alias("rule_id")).agg(
-        F.count(F.lit(1)).alias("fires"), F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick"),
-        F.max("percentage_exceeded").alias("max_rate"), F.count_distinct("product_id").alias("products"))
+    return Monitor.from_tables(spark, root).alert_summary()

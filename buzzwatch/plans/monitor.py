@@ -18,6 +18,7 @@ the creation times) because every series is laid out between them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -178,6 +179,17 @@ class Monitor:
     def notifications(self, emit_from: int | None = None) -> DataFrame:
         return self.brand_alerts(emit_from).unionByName(self.product_alerts(emit_from))
 
+    def alert_summary(self) -> DataFrame:
+        """Per rule: how often, first and last tick, strongest rate and distinct products."""
+        def of(rates: Callable[[bool], DataFrame], own: DataFrame) -> DataFrame:
+            found = alerts.summarize_firings(rates(False), own.where("threshold > 0"))
+            others = own.where("threshold <= 0")
+            return found.unionByName(alerts.summarize_firings(rates(True), others)) if others.limit(1).count() else found
+
+        brand = of(lambda dense: self.brand_rates(dense).withColumn("product_id", F.lit(None).cast("bigint")),
+                   rules.brand_rules(self.rules_table))
+        return brand.unionByName(of(self.product_rates, rules.product_rules(self.rules_table)))
+
     def brand_alerts_as_of(self, edits: DataFrame) -> DataFrame:
         own = rules.brand_rules(self.rules_table)
         return alerts.fire_split(

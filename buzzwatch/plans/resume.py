@@ -33,14 +33,18 @@ def subjects_of(monitor: Monitor) -> DataFrame:
     return brand.unionByName(products)
 
 
-def starting_state(subjects: DataFrame, saved: DataFrame) -> DataFrame:
-    """``(subject_key, s0, n0, t0)`` for every subject, from its saved row or from zero."""
+def starting_state(subjects: DataFrame, saved: DataFrame, before: int) -> DataFrame:
+    """``(subject_key, s0, n0, t0)`` for every subject, from its saved row or from zero.
+
+    Without any saved row, all series start after the tick ``before``.
+    """
     latest = saved.agg(F.max("last_tick").alias("_t")).first()["_t"]
+    latest = before if latest is None else latest
     rows = saved.select(KEY, F.col("mention_sum").alias("_s"), F.col("tick_count").alias("_n"),
                         F.col("last_tick").alias("_l"))
     joined = subjects.join(rows, KEY, "left")
     return joined.select(
-        KEY, "subject_type", "product_id",
+        *subjects.columns,
         F.coalesce("_s", F.lit(0)).cast("bigint").alias("s0"),
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("n0"),
         F.coalesce("_l", F.lit(latest)).cast("bigint").alias("t0"))
@@ -48,9 +52,8 @@ def starting_state(subjects: DataFrame, saved: DataFrame) -> DataFrame:
 
 def resume_means(monitor: Monitor, saved: DataFrame, state_path: str) -> DataFrame:
     """Continue every subject's series to the feed's last tick and save the final state."""
-    _, last = monitor.tick_range
-    subjects = subjects_of(monitor)
-    state = starting_state(subjects, saved)
+    first, last = monitor.tick_range
+    state = starting_state(subjects_of(monitor), saved, first - 1)
     events = monitor.brand_events().select(F.col("subject").alias(KEY), "tick", "mentions").unionByName(
         monitor.product_events().select(product_key(F.col("product_id")).alias(KEY), "tick", "mentions"))
     series = continue_means(events, state.select(KEY, "s0", "n0", "t0"), [KEY], last,

@@ -24,6 +24,7 @@ from buzzwatch import schemas
 from buzzwatch.config import LATENESS_SECONDS, TICK_SECONDS
 from buzzwatch.functions.ticks import tick_of, tick_start
 from buzzwatch.operators import alerts, filters, keywords, lexicon, matching, mentions, rules
+from buzzwatch.plans import resume
 from buzzwatch.sources import feed
 from buzzwatch.sources.tables import Tables
 from buzzwatch.streaming.batches import read_all, write_batch
@@ -98,13 +99,19 @@ def ingested_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 @dataclass
 class StreamSettings:
-    """What a streaming monitor job produces and how it judges ticks."""
+    """What a streaming monitor job produces and how it judges ticks.
+
+    With ``by_arrival``, a status belongs to the tick in which it arrives, so
+    none is late and a tick closes as soon as the clock has passed its end (see
+    ``buzzwatch.streaming.sources.with_clock``).
+    """
 
     mentions: bool = False
     brand_alerts: bool = False
     product_alerts: bool = False
     tick_counts: bool = False
     rule_history: bool = False
+    by_arrival: bool = False
     rate_mode: str = "delta"
     seconds: int = TICK_SECONDS
     lateness: int = LATENESS_SECONDS
@@ -113,7 +120,8 @@ class StreamSettings:
 class StreamMonitor:
     """One live status stream driving mentions, tick counts and notifications."""
 
-    def __init__(self, spark: SparkSession, tables: str, out: str, origin: int, settings: StreamSettings):
+    def __init__(self, spark: SparkSession, tables: str, out: str, origin: int, settings: StreamSettings,
+                 saved: DataFrame | None = None):
         self.spark = spark
         self.tables = tables
         self.out = out.rstrip("/")
@@ -129,7 +137,8 @@ class StreamMonitor:
         self.trends = None
         if settings.brand_alerts or settings.product_alerts or settings.tick_counts:
             self.trends = TrendStream(spark, f"{self.out}/state", self._events, self._subjects(), origin,
-                                      self._on_closed, settings.seconds, settings.lateness)
+                                      self._on_closed, settings.seconds, 0 if settings.by_arrival else settings.lateness,
+                                      None if saved is None else self._continued(saved))
 
     # ------------------------------------------------------------ subjects
     def _subjects(self) -> DataFrame:
@@ -143,20 +152,26 @@ class StreamMonitor:
             base = base.unionByName(self.watched.select(_product_subject(F.col("product_id")).alias(SUBJECT)))
         return base
 
+    def _continued(self, saved: DataFrame) -> DataFrame:
+        """The state from which the series of an earlier run go on, those of new subjects from zero."""
+        subjects = self._subjects().select(F.col(SUBJECT).alias(resume.KEY)).distinct()
+        state = resume.starting_state(subjects, saved, self.origin - 1)
+        return state.select(F.col(resume.KEY).alias(SUBJECT), "s0", "n0", "t0").checkpoint(eager=True)
+
     def _tick(self) -> F.Column:
-        return tick_of(F.col("created_at"), self.settings.seconds)
+        return tick_of(F.col("received_at" if self.settings.by_arrival else "created_at"), self.settings.seconds)
 
     def _events(self, batch: DataFrame) -> DataFrame:
         parts = []
         posts = filters.filter_languages(batch)
         if self.settings.tick_counts:
-            parts.append(batch.select(F.lit("statuses").alias(SUBJECT), self._tick().alias("tick")))
+            parts.append(batch.where("status_id IS NOT NULL").select(F.lit("statuses").alias(SUBJECT), self._tick().alias("tick")))
             parts.append(posts.select(F.lit("en_es").alias(SUBJECT), self._tick().alias("tick")))
         if self.settings.tick_counts or self.settings.brand_alerts:
             brand = matching.brand_matches(posts, self.brand_terms, "whole")
             parts.append(brand.select(F.lit(BRAND).alias(SUBJECT), self._tick().alias("tick")))
         if self.settings.product_alerts:
-            hits = matching.keyword_hits(posts.select("status_id", "created_at", "text"), self.keywords)
+            hits = matching.keyword_hits(posts.select("status_id", "created_at", "received_at", "text"), self.keywords)
             parts.append(hits.select(_product_subject(F.col("product_id")).alias(SUBJECT), self._tick().alias("tick")))
         events = parts[0]
         for p in parts[1:]:
@@ -182,24 +197,10 @@ class StreamMonitor:
     def _write_notifications(self, closed: ClosedTicks) -> None:
         t = Tables(self.spark, self.tables)
         rule_rows = t.alert_rules
-        series = closed.series(self.settings.rate_mode)
         history = rules.threshold_history(rule_rows, t.rule_edits) if self.settings.rule_history else None
-        seconds = self.settings.seconds
-        notes = []
-        if self.settings.brand_alerts:
-            rates = series.where(F.col(SUBJECT) == BRAND)
-            brand_rules = rules.brand_rules(rule_rows)
-            notes.append(alerts.fire_brand_rules_as_of(rates, brand_rules, history, seconds=seconds) if history
-                         else alerts.fire_brand_rules(rates, brand_rules, seconds=seconds))
-        if self.settings.product_alerts:
-            rates = series.where(F.col(SUBJECT).startswith(PRODUCT_PREFIX)).withColumn(
-                "product_id", _subject_product(F.col(SUBJECT)))
-            product_rules = rules.product_rules(rule_rows)
-            notes.append(alerts.fire_product_rules_as_of(rates, product_rules, history, seconds=seconds) if history
-                         else alerts.fire_product_rules(rates, product_rules, seconds=seconds))
-        result = notes[0]
-        for n in notes[1:]:
-            result = result.unionByName(n)
+        result = alerts.subject_notifications(
+            lambda dense: closed.series(self.settings.rate_mode, dense), SUBJECT, rule_rows, history,
+            seconds=self.settings.seconds, brand=self.settings.brand_alerts, products=self.settings.product_alerts)
         write_batch(result, f"{self.out}/notifications", closed.step)
 
     def _write_mentions(self, batch: DataFrame, batch_id: int) -> None:
@@ -216,10 +217,18 @@ class StreamMonitor:
         if self.trends is not None:
             self.trends.process(batch, batch_id)
 
-    def finish(self) -> None:
-        """Emit the last ticks of a feed that is known to be complete."""
+    def finish(self, last: int | None = None) -> None:
+        """Emit the last ticks of a feed that is known to be complete, up to ``last`` if it is given."""
         if self.trends is not None:
-            self.trends.finish()
+            self.trends.finish(last)
+
+    def saved_state(self) -> DataFrame:
+        """Where each series stands, in the layout from which a later job can go on."""
+        product_id = F.when(F.col(SUBJECT).startswith(PRODUCT_PREFIX), _subject_product(F.col(SUBJECT)))
+        return self.trends.saved().select(
+            F.col(SUBJECT).alias(resume.KEY), F.when(product_id.isNull(), F.col(SUBJECT)).otherwise("product").alias("subject_type"),
+            product_id.alias("product_id"), F.col("s0").alias("mention_sum"), F.col("n0").alias("tick_count"),
+            F.col("t0").alias("last_tick"), F.current_timestamp().alias("saved_at"))
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return start(stream, self.handle, checkpoint, trigger)

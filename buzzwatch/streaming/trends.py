@@ -30,12 +30,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzwatch.config import LATENESS_SECONDS, TICK_SECONDS
-from buzzwatch.operators.trends import continue_means
+from buzzwatch.operators.trends import means, running_sums
 from buzzwatch.streaming.batches import VersionedState
 
 SUBJECT = "subject"
@@ -64,9 +65,13 @@ class ClosedTicks:
     counts: DataFrame        # (subject, tick, mentions), ticks with mentions only
     trend: DataFrame         # (subject, s0, n0, t0) before these ticks
 
-    def series(self, mode: str = "delta") -> DataFrame:
-        """Dense running means of every subject over the closed ticks."""
-        return continue_means(self.counts, self.trend, [SUBJECT], self.last, mode)
+    @cached_property
+    def _sums(self) -> DataFrame:
+        return running_sums(self.counts, self.trend, [SUBJECT], self.last)
+
+    def series(self, mode: str = "delta", dense: bool = True) -> DataFrame:
+        """Running means of every subject over the closed ticks, with the quiet ones or without."""
+        return means(self._sums, [SUBJECT], self.last, mode, dense)
 
 
 class TrendStream:
@@ -74,13 +79,16 @@ class TrendStream:
 
     ``events`` turns a micro-batch of statuses into ``(subject, tick,
     mentions)`` rows; ``subjects`` lists every subject (it is read when the
-    query starts); ``origin`` is the first tick of the series.
+    query starts); ``origin`` is the first tick of the series.  With ``start``
+    (``subject``, ``s0``, ``n0``, ``t0``), a job without a state of its own
+    continues these series instead, each after its own last tick.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, events: Callable[[DataFrame], DataFrame],
                  subjects: DataFrame, origin: int, on_closed: Callable[[ClosedTicks], None],
-                 seconds: int = TICK_SECONDS, lateness: int = LATENESS_SECONDS):
+                 seconds: int = TICK_SECONDS, lateness: int = LATENESS_SECONDS, start: DataFrame | None = None):
         self.spark = spark
+        self.begun = start
         self.state = VersionedState(spark, state_dir)
         self.events = events
         self.subjects = subjects.select(SUBJECT).distinct().checkpoint(eager=True)
@@ -98,6 +106,8 @@ class TrendStream:
         version = self.state.latest_before(step)
         if version is None:
             pending = self.spark.createDataFrame([], PENDING_SCHEMA)
+            if self.begun is not None:
+                return self.begun, pending, None, int(self.begun.agg(F.min("t0")).first()[0])
             return self._new(self.subjects, self.origin - 1), pending, None, self.origin - 1
         front = self.state.read("frontier", version).first()
         closed = int(front["closed"])
@@ -110,11 +120,19 @@ class TrendStream:
         """Take up a micro-batch."""
         self._advance(batch, 2 * batch_id, closed_through)
 
-    def finish(self) -> None:
-        """Close what is left to close now that the feed is complete; repeating it changes nothing."""
+    def finish(self, last: int | None = None) -> None:
+        """Close what is left to close now that the feed is complete; repeating it changes nothing.
+
+        That is all ticks up to ``last`` or, without it, those that the allowance has passed.
+        """
         version = self.state.latest_before(1 << 62)
         if version is not None:
-            self._advance(None, version | 1, complete_through)
+            self._advance(None, version | 1, complete_through if last is None else lambda *_: last)
+
+    def saved(self) -> DataFrame:
+        """Where each series stands: ``subject``, ``s0``, ``n0`` and ``t0``."""
+        version = self.state.latest_before(1 << 62)
+        return self._new(self.subjects, self.origin - 1) if version is None else self.state.read("trend", version)
 
     def _advance(self, batch: DataFrame | None, step: int, through: Callable[[int, int, int], int]) -> None:
         trend, pending, received_us, closed = self._load(step)
@@ -131,11 +149,13 @@ class TrendStream:
         if now_closed > closed:
             done = counts.where(F.col("tick") <= F.lit(now_closed))
             self.on_closed(ClosedTicks(step, closed + 1, now_closed, done, trend))
-            added = done.groupBy(SUBJECT).agg(F.sum("mentions").alias("_add"))
+            # A continued series may already have counted some of these ticks.
+            added = (done.join(trend.select(SUBJECT, "t0"), SUBJECT).where("tick > t0")
+                     .groupBy(SUBJECT).agg(F.sum("mentions").alias("_add")))
             trend = (trend.join(added, SUBJECT, "left")
                      .select(SUBJECT, (F.col("s0") + F.coalesce("_add", F.lit(0))).alias("s0"),
-                             (F.col("n0") + F.lit(now_closed - closed)).alias("n0"),
-                             F.lit(now_closed).cast("bigint").alias("t0")))
+                             (F.col("n0") + F.greatest(F.lit(now_closed) - F.col("t0"), F.lit(0))).alias("n0"),
+                             F.greatest(F.lit(now_closed), F.col("t0")).cast("bigint").alias("t0")))
         self.state.write("trend", trend, step)
         self.state.write("pending", counts.where(F.col("tick") > F.lit(now_closed)), step)
         frontier = self.spark.createDataFrame([(received_us, now_closed)], FRONTIER_SCHEMA)
