@@ -13,12 +13,15 @@ Spans are (kind, start, end) in code points, the end exclusive. Spans of the
 CRF that overlap one of a pattern, or have too few digits, are dropped.
 
 Defined cases: null and empty texts have no spans. Repeated documents get equal
-spans. All steps take time in proportion to the length of a text.
+spans. An empty table gives an empty result. All steps take time in proportion
+to the length of a text; very long ones are decoded piece by piece.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
+from array import array
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
@@ -39,7 +42,8 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match can only start where a run of digits does, which keeps long runs cheap.
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+# The possessive repetition keeps no way back, which would take memory for each digit of a long table.
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
@@ -72,7 +76,7 @@ def pattern_spans(text: str) -> list[Span]:
     found = [(a, 0, b) for a, b in _emails(text)]
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if _is_ip(m[0])]
     found += [(m.start(), 2, m.end()) for m in _CARD.finditer(text)
-              if m.end() - m.start() >= 14 and _is_card(_NO_DIGIT.sub("", m[0]))]
+              if 14 <= m.end() - m.start() < 2 * 19 and _is_card(_NO_DIGIT.sub("", m[0]))]
     found += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 10 <= len(_NO_DIGIT.sub("", m[0])) <= 15]
     return sorted(found)
 
@@ -84,6 +88,8 @@ _WORD = re.compile(r"\S+")
 _TRIGGER = re.compile(r"[0-9@(\[](?:(?<=[0-9@])|(?i:at|dot)[)\]])")
 _DISGUISE = re.compile(r"[(\[](at|dot)[)\]]", re.IGNORECASE)
 REACH = 3
+# Words that are decoded at a time.
+CELLS = 1 << 14
 # Rows of the weight table; features are hashed into them.
 ROWS = 1 << 12
 TAGS = ("", *KINDS)
@@ -188,33 +194,55 @@ def train(lines: Iterable[str] = tuple(EXAMPLES), steps: int = 300, decay: float
     return weights, pairs
 
 
+class Stretch(Sequence[str]):
+    """Consecutive words of a text, which are only cut out of it where they are asked for."""
+
+    def __init__(self, text: str, places: array):
+        self.text, self.places = text, places
+
+    def __len__(self) -> int:
+        return len(self.places) // 2
+
+    def __getitem__(self, part: slice) -> list[str]:
+        first, last, _ = part.indices(len(self))
+        return [self.text[a:b] for a, b in itertools.batched(self.places[2 * first:2 * last], 2)]
+
+
 def viterbi(weights: np.ndarray, pairs: np.ndarray, sentences: Sequence[Sequence[str]]) -> list[np.ndarray]:
-    """The best tags of each sentence."""
-    best: list[np.ndarray] = [np.zeros(0, int)] * len(sentences)
-    order = sorted(range(len(sentences)), key=lambda i: len(sentences[i]))
-    for start in range(0, len(order), 512):
-        group = order[start:start + 512]
-        rows, lengths = _matrix([sentences[i] for i in group])
-        emitted = weights[rows].sum(axis=2)
-        score, back = emitted[:, 0], np.zeros(emitted.shape, np.int8)
-        back[:] = np.arange(len(TAGS))
-        for t in range(1, emitted.shape[1]):
-            ways = score[:, :, None] + pairs
-            inside = (t < lengths)[:, None]
-            back[:, t] = np.where(inside, ways.argmax(axis=1), back[:, t])
-            score = np.where(inside, ways.max(axis=1) + emitted[:, t], score)
-        tags = np.zeros(emitted.shape[:2], int)
-        tags[:, -1] = score.argmax(axis=1)
-        for t in range(emitted.shape[1] - 1, 0, -1):
-            tags[:, t - 1] = back[np.arange(len(group)), t, tags[:, t]]
-        for i, found, length in zip(group, tags, lengths, strict=True):
-            best[i] = found[:length]
+    """The best tags of each sentence.
+
+    Sentences of similar lengths are decoded together, as many as fit in a
+    table of CELLS words; a longer sentence goes through it piece by piece.
+    """
+    best: list[np.ndarray] = [np.zeros(0, np.int8)] * len(sentences)
+    order = sorted((i for i in range(len(sentences)) if len(sentences[i])), key=lambda i: len(sentences[i]))
+    while order:
+        longest = len(sentences[order[-1]])
+        group = order[-max(1, CELLS // longest):]
+        del order[-len(group):]
+        lengths = np.array([len(sentences[i]) for i in group])
+        back = np.empty((longest, len(group), len(TAGS)), np.int8)
+        score = np.zeros((len(group), len(TAGS)))
+        for start in range(0, longest, CELLS):
+            rows, _ = _matrix([sentences[i][start:start + CELLS] for i in group])
+            emitted = weights[rows].sum(axis=2)
+            for t in range(start, start + emitted.shape[1]):
+                ways = score[:, :, None] + (pairs if t else 0)
+                inside = (t < lengths)[:, None]
+                back[t] = np.where(inside, ways.argmax(axis=1), np.arange(len(TAGS)))
+                score = np.where(inside, ways.max(axis=1) + emitted[:, t - start], score)
+        tags = np.zeros((longest, len(group)), np.int8)
+        tags[-1] = score.argmax(axis=1)
+        for t in range(longest - 1, 0, -1):
+            tags[t - 1] = back[t, np.arange(len(group)), tags[t]]
+        for i, column, length in zip(group, range(len(group)), lengths.tolist(), strict=True):
+            best[i] = tags[:length, column]
     return best
 
 
-def _stretches(text: str) -> list[list[tuple[int, int]]]:
-    """The word positions of stretches around words with a digit, an "@" or a disguise of it."""
-    found: list[list[tuple[int, int]]] = []
+def _stretches(text: str) -> list[Stretch]:
+    """The stretches around words with a digit, an "@" or a disguise of it."""
+    found: list[Stretch] = []
     done = 0
     while (trigger := _TRIGGER.search(text, done)) is not None:
         start = trigger.start()
@@ -228,14 +256,14 @@ def _stretches(text: str) -> list[list[tuple[int, int]]]:
                 begin -= 1
             if begin <= done:
                 break
-        stretch, left = [], REACH + 1
+        places, left = array("q"), REACH + 1
         for word in _WORD.finditer(text, min(words)):
-            stretch.append(word.span())
+            places.extend(word.span())
             left = REACH + 1 if _TRIGGER.search(text, *word.span()) else left - (word.end() > start)
             if not left:
                 break
-        found.append(stretch)
-        done = stretch[-1][1]
+        found.append(Stretch(text, places))
+        done = places[-1]
     return found
 
 
@@ -250,14 +278,14 @@ def find_spans(texts: Sequence[str | None], weights: np.ndarray, pairs: np.ndarr
     texts = [text or "" for text in texts]
     base = [pattern_spans(text) for text in texts]
     places = [(i, stretch) for i, text in enumerate(texts) for stretch in _stretches(text)]
-    tagged = viterbi(weights, pairs, [[texts[i][a:b] for a, b in stretch] for i, stretch in places])
+    tagged = viterbi(weights, pairs, [stretch for _, stretch in places])
     more: list[list[Span]] = [[] for _ in texts]
     for (i, stretch), tags in zip(places, tagged, strict=True):
         for first in np.flatnonzero(tags * (np.diff(tags, prepend=0) != 0)).tolist():
             last = first
             while last + 1 < len(tags) and tags[last + 1] == tags[first]:
                 last += 1
-            start, end = stretch[first][0], stretch[last][1]
+            start, end = stretch.places[2 * first], stretch.places[2 * last + 1]
             words = texts[i][start:end]
             start, end = end - len(words.lstrip(_OUTSIDE)), start + len(words.rstrip(_OUTSIDE))
             more[i].append((start, int(tags[first]) - 1, end))
