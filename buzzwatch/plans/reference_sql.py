@@ -379,3 +379,6 @@ means AS (SELECT *, mention_sum / ticks AS curr_mean,
 SELECT subject_key, tick, mentions, mention_sum, ticks, prev_mean, curr_mean,
        CASE WHEN prev_mean = 0 THEN 0.0 ELSE (curr_mean - prev_mean) * 100 END AS rate FROM means
 """
+
+MONITOR_RAW_FEED_SQL = (f"WITH parsed AS MATERIALIZED ({POSTS_FROM_JSON_SQL}), "
+                        + NOTIFICATIONS_SQL.removeprefix("WITH ").replace("FROM statuses", "FROM parsed"))
