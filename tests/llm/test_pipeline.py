@@ -54,4 +54,4 @@ def test_odd_and_no_documents(spark, odd_documents, no_documents):
     for docs in (odd_documents, no_documents):
         results = staged(spark, docs)
         assert all(r.columns == docs.columns for r in results[:-1])
-        assert results[-1].count() >= 0
+        assert results[-1].count() == results[-2].count()
