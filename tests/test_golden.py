@@ -19,15 +19,15 @@ PRODUCTS = [(1, "Red Ring"), (2, "The Blue Bolt"), (3, "Coca-Cola"), (4, "Salt &
 LEXICON = [("en", "a"), ("en", "and"), ("en", "of"), ("en", "the"),
            ("es", "de"), ("es", "el"), ("es", "en"), ("es", "la")]
 
-TERMS = [("brand-name", "Amazon"), ("product-name", "Amazon dash")]
+TERMS = [("brand-name", "Velmora"), ("product-name", "Velmora dash")]
 
 # post_id, lang, text, brand match, full-name products, keyword products
 POSTS = [
-    (1, "en", "Amazon", True, [], [4]),
-    (2, "es", "AMAZON DASH", True, [], [4]),
-    (3, "en", "I love Amazon", False, [], [4]),
-    (4, "fr", "Amazon", False, [], []),
-    (5, None, "Amazon", False, [], []),
+    (1, "en", "Velmora", True, [], [4]),
+    (2, "es", "VELMORA DASH", True, [], [4]),
+    (3, "en", "I love Velmora", False, [], [4]),
+    (4, "fr", "Velmora", False, [], []),
+    (5, None, "Velmora", False, [], []),
     (6, "en", "new red ring!", False, [1], [1, 4]),
     (7, "en", "RED RING", False, [1], [4]),
     (8, "en", "red ring\nagain", False, [], []),

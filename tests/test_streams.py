@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buzzwatch import schemas
+from buzzwatch.operators import mentions
 from buzzwatch.plans.monitor import Monitor
 from buzzwatch.session import folder_names, new_folder
 from buzzwatch.streaming import monitor as sm
@@ -140,14 +141,15 @@ def test_mentions_and_ingest_from_file_streams(spark, tables):
     sm.run(running.start(read_status_stream(spark, landing), checkpoint))
     sm.run(running.start(read_status_stream(spark, landing), checkpoint))
     batch = Monitor.from_tables(spark, tables)
-    found = running.mention_rows()
-    assert found.where("kind = 'brand'").count() == batch.brand_matches.count() > 0
-    assert found.where("kind = 'product'").count() == batch.product_matches.count() > 0
+    expected = mentions.tagged_mentions(batch.brand_mention_rows(), batch.product_mention_rows())
+    assert sorted(map(repr, running.mention_rows().drop("date").collect())) == sorted(map(repr, expected.drop("date").collect()))
 
-    lines = [(1, START, "not json"), (2, START, '{"limit": 1}')]
+    valid = '{"id": 7, "text": "hi", "created_at": "Mon Mar 02 00:00:05 +0000 2026", "lang": "en", "user": {"id": 3}}'
+    lines = [(1, START, "not json"), (2, START, '{"limit": 1}'), (3, START, valid)]
     spark.createDataFrame(lines, schemas.FEED_PAYLOADS).write.parquet(f"{landing}_lines")
     sm.run(sm.ingest_feed(spark, read_feed_stream(spark, f"{landing}_lines"), f"{out}_feed", f"{checkpoint}_feed"))
-    assert sm.ingested_statuses(spark, f"{out}_feed").count() == 0
+    (status,) = sm.ingested_statuses(spark, f"{out}_feed").collect()
+    assert (status.line_id, status.status_id, status.author_id, status.text) == (3, 7, 3, "hi")
     assert {r.reason for r in sm.ingested_quarantine(spark, f"{out}_feed").collect()} == {"unparseable", "not_status"}
 
 
