@@ -17,16 +17,15 @@ training texts, with score 0. If nothing is labelled, every text is ``und``.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzwatch.llm.common import chunks
+from buzzwatch.llm.common import chunks, stored
 
 UNDETERMINED = "und"
 # Labelled texts of each language that the filters are learned from, on average.
@@ -36,10 +35,9 @@ TYPICAL = 6000
 LENGTHS = (3, 5)
 SLOTS = 1 << 18
 HASHES = 3
-# Languages that one filter holds.
-MOST_LANGUAGES = 64
+# Languages in one row of the filter.
+BITS = 64
 
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters other than letters count as one space.
 _PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -64,22 +62,26 @@ def _slots(grams: np.ndarray, which: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Languages:
-    """The learned filter; ``false_rates`` says how often it names a language for an n-gram in no set."""
+    """The learned filter, with a row of bitmasks for every 64 languages.
+
+    ``false_rates`` says how often it names a language for an n-gram in no set.
+    """
 
     names: list[str]
     filter: np.ndarray
     false_rates: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.names or not _LETTER.search(text):
+        if not text or not self.names or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         grams = ngrams(text)
-        masks = self.filter[_slots(grams, 0)]
-        for which in range(1, HASHES):
-            masks &= self.filter[_slots(grams, which)]
-        values, counts = np.unique(masks, return_counts=True)
-        bits = (values[:, None] >> np.arange(len(self.names), dtype=np.uint64)) & np.uint64(1)
-        named = counts @ bits.astype(np.int64)
+        slots = [_slots(grams, which) for which in range(HASHES)]
+        found = []
+        for row in self.filter:
+            values, counts = np.unique(np.bitwise_and.reduce([row[s] for s in slots]), return_counts=True)
+            bits = (values[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)
+            found.append(counts @ bits.astype(np.int64))
+        named = np.concatenate(found)[:len(self.names)]
         hits = np.maximum(named - self.false_rates * len(grams), 0) / (1 - self.false_rates)
         # Squared, so that n-grams that languages have in common weigh less than the distance between them.
         best, total = int(np.argmax(hits)), float((hits ** 2).sum())
@@ -91,14 +93,17 @@ def learn(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     """Learn the filter from labelled texts, of which each language gives about ``sample``."""
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = sorted(((r["n"], r["name"]) for r in labelled.groupBy(F.col(lang).alias("name"))
-                    .agg(F.count("*").alias("n")).orderBy(F.desc("n"), "name").limit(MOST_LANGUAGES).collect()),
+                    .agg(F.count("*").alias("n")).collect()),
                    key=lambda x: (-x[0], x[1]))
     names = [name for _, name in sizes]
     if not names:
-        return Languages([], np.zeros(SLOTS, np.uint64), np.zeros(0))
-    chance = F.lit(0.0)
-    for n, name in sizes:
-        chance = F.when(F.col(lang) == name, F.lit(min(1.0, sample / n))).otherwise(chance)
+        return Languages([], np.zeros((0, SLOTS), np.uint64), np.zeros(0))
+
+    def by_language(column: str, value: Callable[[int], float]) -> Column:
+        """What the number of its texts gives for a language."""
+        return F.element_at(F.create_map(*(F.lit(x) for n, name in sizes for x in (name, value(n)))), F.col(column))
+
+    chance = by_language(lang, lambda n: min(1.0, sample / n))
     drawn = F.pmod(F.xxhash64(F.lit("language"), F.col(doc_id)), F.lit(1_000_000)) < chance * 1_000_000
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,28 +120,24 @@ def learn(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     counts = (labelled.where(drawn).select(F.col(lang), F.col(text)).mapInArrow(count, "name string, gram long, n long")
               .groupBy("name", "gram").agg(F.sum("n").alias("n")))
     # An n-gram is typical of a language if a larger share of its texts has it than on average over all languages.
-    weight = F.lit(0.0)
-    for n, name in sizes:
-        weight = F.when(F.col("name") == name, F.lit(1.0 / min(n, sample))).otherwise(weight)
-    shares = counts.withColumn("share", F.col("n") * weight)
+    shares = stored(counts.withColumn("share", F.col("n") * by_language("name", lambda n: 1.0 / min(n, sample))), "ngrams")
     means = shares.groupBy("gram").agg((F.sum("share") / len(names)).alias("mean"))
     scored = shares.join(means, "gram").withColumn("score", F.col("share") - F.col("mean") if len(names) > 1 else F.col("share"))
-    grams, bits = [], []
-    for bit, name in enumerate(names):
-        top = (scored.where((F.col("name") == name) & (F.col("score") > 0))
-               .orderBy(F.desc("score"), "gram").limit(typical).select("gram").toArrow()["gram"].to_numpy())
-        grams.append(top.view(np.uint64))
-        bits.append(np.full(len(top), 1 << bit, np.uint64))
-    return build(names, np.concatenate(grams), np.concatenate(bits))
-
-
-def build(names: list[str], grams: np.ndarray, bits: np.ndarray) -> Languages:
-    """Fill the filter with n-grams and the bits of their languages."""
-    slots = np.zeros(SLOTS, np.uint64)
+    best = Window.partitionBy("name").orderBy(F.desc("score"), "gram")
+    top = (scored.where("score > 0").withColumn("place", F.row_number().over(best)).where(F.col("place") <= typical)
+           .select("name", "gram").toArrow())
+    number = {name: i for i, name in enumerate(names)}
+    return build(names, top["gram"].to_numpy().view(np.uint64), np.array([number[x] for x in top["name"].to_pylist()], int))
+
+
+def build(names: list[str], grams: np.ndarray, languages: np.ndarray) -> Languages:
+    """Fill the filter with n-grams and the bits of their languages, which are given by number."""
+    rows = np.zeros((-(-len(names) // BITS), SLOTS), np.uint64)
+    bits = np.uint64(1) << (languages % BITS).astype(np.uint64)
     for which in range(HASHES):
-        np.bitwise_or.at(slots, _slots(grams, which).astype(np.int64), bits)
-    filled = [np.count_nonzero(slots & np.uint64(1 << bit)) / SLOTS for bit in range(len(names))]
-    return Languages(names, slots, np.array(filled) ** HASHES)
+        np.bitwise_or.at(rows, (languages // BITS, _slots(grams, which).astype(np.int64)), bits)
+    filled = [np.count_nonzero(rows[i // BITS] & np.uint64(1 << i % BITS)) / SLOTS for i in range(len(names))]
+    return Languages(names, rows, np.array(filled) ** HASHES)
 
 
 def identify(text: Column, languages: Languages) -> Column:

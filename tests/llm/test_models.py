@@ -29,11 +29,21 @@ def test_languages_of_unseen_texts(spark, odd_documents, no_documents):
     odd = odd_documents.select("text", languages.identify(F.col("text"), learned).alias("f")).collect()
     for r in odd:
         assert 0 <= r.f.score <= 1
-        assert (r.f.lang == "und") == (not re.search(r"[^\W\d_]", r.text or ""))
+        assert (r.f.lang == "und") == (not any(c.isalpha() for c in r.text or ""))
+    assert learned.predict("½ + ² = 3")[0] == "und"
     nothing = languages.learn(no_documents)
     assert {r[0] for r in odd_documents.select(languages.identify(F.col("text"), nothing)["lang"]).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_mask(spark):
+    rng = random.Random(6)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)] for _ in range(70)]
+    rows = [(i, " ".join(rng.choices(words[i % 70], k=40)), f"l{i % 70}") for i in range(700)]
+    learned = languages.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(learned.names) == 70
+    assert all(learned.predict(" ".join(rng.choices(own, k=40)))[0] == f"l{i}" for i, own in enumerate(words))
+
+
 def test_toxicity_sees_through_disguises(spark, odd_documents, no_documents):
     rng = random.Random(9)
     plain = [f"word{c}{d}" for c in "abcdefgh" for d in "xyzuvw"]
