@@ -6,10 +6,11 @@ graph: layers of growing size in which vectors are linked with near but
 different ones, so that a search can walk from the top layer down to what is
 nearest. Every vector is then looked up in every shard, many vectors at a time.
 
-An audit compares some searches of each pair of shards with a scan of the
-whole shard. The beam, the number of vectors that a search keeps in view, is
-doubled until the audit finds enough of the true links, and for single searches
-as long as all that they have in view is similar. What is found is confirmed by
+An audit looks up slightly changed copies of some of a shard's vectors, whose
+origin is known, and compares some searches of each pair of shards with a scan
+of the whole shard. The beam, the number of vectors that a search keeps in view,
+is doubled until the audit finds enough of both, and for single searches as long
+as all that they have in view is similar. What is found is confirmed by
 cosine in double precision.
 
 The tasks return counts and one link per vector and pair of shards that keeps
@@ -40,7 +41,7 @@ SHARD_SIZE = 32768
 PARTS = 4
 DEGREE = 16
 BEAM = 32
-# Searches that an audit repeats by a full scan, and the share of links that it must find.
+# Searches of either kind in an audit, and the share of links that they must find.
 AUDITED, RECALL = 128, 0.98
 TOP_LAYER, LAYER_RATIO = 256, 8
 # Vectors that a layer takes up at a time, at most.
@@ -179,14 +180,44 @@ def look_up(graph: Graph, queries: np.ndarray, limit: float, beam: int) -> Itera
             rows, width = rows[full], width * 4
 
 
-def find_links(graph: Graph, queries: np.ndarray, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """As ``look_up``, with the beam that passes the audit."""
-    audited = queries[:: max(1, len(queries) // AUDITED)]
-    true = int((audited @ graph.vectors.T >= limit).sum())
+def _changed_copies(vectors: np.ndarray, limit: float) -> np.ndarray:
+    """Unit vectors whose similarity to the given ones is just above ``limit``, each moved its own way."""
+    near = limit + (1 - limit) / 20
+    aside = np.random.default_rng(len(vectors)).normal(size=vectors.shape)
+    aside -= np.einsum("nd,nd->n", aside, vectors)[:, None] * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    return _unit(near * vectors + (1 - near ** 2) ** 0.5 * aside)
+
+
+def audited_beam(graph: Graph, queries: np.ndarray, limit: float) -> int:
+    """The smallest beam that finds enough of what is known to be there.
+
+    Known are the vectors that slightly changed copies were made from, also
+    where no query has a link, and the links of some queries by a scan of the
+    whole shard. What a query finds of itself doesn't count.
+    """
+    vectors, n = graph.vectors, len(graph.vectors)
+    origins = np.arange(0, n, max(1, n // AUDITED))
+    copies = _changed_copies(vectors[origins], limit)
+    asked = queries[:: max(1, len(queries) // AUDITED)]
+
+    def others(a: np.ndarray, b: np.ndarray) -> int:
+        return int((np.einsum("nd,nd->n", asked[a], vectors[b]) < 1 - 1e-6).sum())
+
+    linked = others(*np.nonzero(asked @ vectors.T >= limit))
     beam = BEAM
-    while beam < len(graph.vectors) and sum(len(a) for a, _ in look_up(graph, audited, limit, beam)) < RECALL * true:
+    while beam < n:
+        known = sum(int((origins[a] == b).sum()) for a, b in look_up(graph, copies, limit, beam))
+        if known >= RECALL * len(origins) and (
+                not linked or sum(others(a, b) for a, b in look_up(graph, asked, limit, beam)) >= RECALL * linked):
+            break
         beam *= 2
-    return look_up(graph, queries, limit, beam)
+    return beam
+
+
+def find_links(graph: Graph, queries: np.ndarray, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As ``look_up``, with the beam that passes the audit."""
+    return look_up(graph, queries, limit, audited_beam(graph, queries, limit))
 
 
 def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

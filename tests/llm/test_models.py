@@ -156,3 +156,14 @@ def test_embedding_links_equal_brute_force(spark):
 
 def test_no_embeddings(spark):
     assert embedding_links.embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_audit_widens_the_beam_without_natural_links():
+    rng = np.random.default_rng(3)
+    vectors, queries = (embedding_links._unit(rng.normal(size=(n, 48))) for n in (3000, 200))
+    assert not (queries @ vectors.T >= 0.9).any()
+    good = embedding_links.build_graph(vectors)
+    # Of each vector's links only two are left.
+    poor = embedding_links.Graph(vectors, [np.where(np.arange(x.shape[1]) < 2, x, -1) for x in good.layers])
+    assert embedding_links.audited_beam(good, queries, 0.9) == embedding_links.BEAM
+    assert embedding_links.audited_beam(poor, queries, 0.9) > 4 * embedding_links.BEAM
