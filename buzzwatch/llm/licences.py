@@ -6,13 +6,16 @@ equal digests, and a hash join with the digests of known licences names them.
 The whole text of a document is looked up this way, and so is each of its
 lines, among known one-line notices.
 
-Defined cases: null and empty texts have no licence and no notices. Repeated
+Defined cases: null and empty texts have no licence and no notices. Very long
+texts are read whole, and an empty table gives an empty result. Repeated
 documents are all kept. Columns of the documents keep their names and values.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +30,30 @@ SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial"
              "https": "http"}
 
 
+@cache
+def copyright_line() -> str:
+    """A pattern of copyright lines in lower case.
+
+    Owners are named with a year or a sign, or with neither. A line of a licence
+    may also begin with the word or with "(c)", the third item of a list, wherever
+    it was broken; such lines go on with words that follow in a known text.
+    """
+    gap = r"[^\p{L}\p{N}\n]"
+    follow: dict[str, set[str]] = {}
+    for _, text in forms():
+        for first, second in re.findall(r"(?:(?<![^\W_])copyright|\(c\))[\W_]+([^\W_]+)[\W_]+([^\W_]+)", text.lower()):
+            follow.setdefault(first, set()).add(second)
+    inside = "|".join(f"{first}(?:{gap}*$|{gap}+(?:{'|'.join(sorted(seconds))})(?![\\p{{L}}\\p{{N}}]))"
+                      for first, seconds in sorted(follow.items()))
+    # A long line without a year or a sign is an item of a list or a sentence.
+    return (rf"(?m)^{gap}*(?:\(c\)(?={gap}*\d{{4}})|\(c\){gap}++(?!{inside})(?=[^\n]*\d{{4}}|[^\n]{{0,50}}$)|©|"
+            rf"(?:portions\s+)?copyright(?:\s+(?:\(c\)|©|\d)|{gap}++(?!{inside})(?=\p{{L}}[^\n]{{0,99}}$))|"
+            r"all rights reserved)[^\n]*$")
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without empty lines and copyright lines."""
-    # A long "(c)" without a year is an item of a list.
-    copyright_line = (r"(?m)^[^\p{L}\p{N}\n]*(?:\(c\)(?=[^\n]*\d{4}|[^\n]{0,50}$)|©|"
-                      r"copyright\s+(?:\(c\)|©|\d)|all rights reserved)[^\n]*$")
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), copyright_line, "")
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), copyright_line(), "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))

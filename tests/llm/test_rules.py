@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 from pathlib import Path
 
@@ -115,3 +116,33 @@ def test_licence_files_in_their_usual_form(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id int, text string")
     found = {r.doc_id: r.licence for r in licences.scan(docs).collect()}
     assert found == {i: name for i, (name, _) in enumerate(texts)}
+
+
+def test_licences_under_any_copyright_line_and_with_any_line_breaks(spark):
+    # The owners are made up for the test.
+    owners = ["Copyright The Example Authors", "Copyright Jane Doe and others.", "Portions copyright Example Ltd", "COPYRIGHT BY SOMEONE",
+              "Copyright: Example Foundation", "(c) Someone", "\u00a9 2020 Someone", "Copyright 1999-2020, Someone", "Copyright (C) Someone"]
+    texts = [("MIT", f"MIT License\n\n{owner}\n\n{licence_texts.TEXTS['MIT']}") for owner in owners]
+
+    def broken(part, width):
+        # Copyright lines end where they end.
+        return part if re.search(r"(?i)copyright \(c\)|\(c\) \S*\d{4}|rights reserved|yyyy", part) else textwrap.fill(part, width, break_long_words=False)
+
+    texts += [(name, "\n\n".join(broken(part, width) for part in text.split("\n\n")))
+              for name, text in licence_texts.forms() for width in (31, 60, 77)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.licence for r in licences.scan(docs).collect()}
+    assert {i: (found[i], name) for i, (name, _) in enumerate(texts) if found[i] != name} == {}
+
+
+def test_licences_equal_a_plain_comparison(spark, odd_documents):
+    def plain(text):
+        return re.sub(r"[\W_]+", " ", (text or "").lower()).strip()
+
+    known = {plain(text): name for name, text in licence_texts.TEXTS.items()}
+    docs = odd_documents.select("text").unionByName(
+        spark.createDataFrame([(t,) for text in licence_texts.TEXTS.values() for t in (text, text.upper(), text[:-9], "x " + text)], "text string"))
+    rows = licences.scan(docs, known_texts=list(licence_texts.TEXTS.items())).collect()
+    assert [r.licence for r in rows] == [known.get(plain(r.text)) for r in rows]
+    assert len({r.licence for r in rows}) == len(known) + 1
+    assert licences.scan(docs.limit(0)).collect() == []
