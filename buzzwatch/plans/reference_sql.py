@@ -93,10 +93,10 @@ def _keyword_ctes(clean: bool) -> list[str]:
 def _hits_ctes(clean: bool = False, ignore_case: bool = False, multiline: bool = False, seconds: int = 5) -> list[str]:
     text = _lower("text") if ignore_case else "text"
     single = "" if multiline else f" AND NOT regexp_matches(text, '{_EOL}')"
-    posts = (f"posts AS (SELECT row_number() OVER () AS rid, status_id, created_at, {_wrap(text)} AS wt "
+    posts = (f"posts AS (SELECT row_number() OVER () AS rid, status_id, author_id, created_at, {_wrap(text)} AS wt "
              f"FROM en_es WHERE text IS NOT NULL{single})")
     needles = f"needles AS (SELECT product_id, {_wrapped_term('keyword')} AS needle FROM keywords)"
-    hits = ("hits AS (SELECT DISTINCT p.rid, p.status_id, n.product_id, p.created_at, "
+    hits = ("hits AS (SELECT DISTINCT p.rid, p.status_id, p.author_id, n.product_id, p.created_at, "
             f"{_tick('p.created_at', seconds)} AS tick FROM posts p JOIN needles n ON contains(p.wt, n.needle))")
     return [_EN_ES, *_keyword_ctes(clean), posts, needles, hits]
 
@@ -382,3 +382,54 @@ SELECT subject_key, tick, mentions, mention_sum, ticks, prev_mean, curr_mean,
 
 MONITOR_RAW_FEED_SQL = (f"WITH parsed AS MATERIALIZED ({POSTS_FROM_JSON_SQL}), "
                         + NOTIFICATIONS_SQL.removeprefix("WITH ").replace("FROM statuses", "FROM parsed"))
+
+_RULE_IDS = "rule_ids AS (SELECT rule_id FROM alert_rules WHERE rule_type IN ('BrandRule', 'ProductRule'))"
+
+ALERT_PRECISION_SQL = _with(*_notifications_ctes(), _RULE_IDS, (
+    "series AS (SELECT NULL::BIGINT AS product_id, tick, mention_sum, prev_mean FROM b_rates "
+    "UNION ALL SELECT product_id, tick, mention_sum, prev_mean FROM rates)"), (
+    "followed AS (SELECT coalesce(n.brand_rule_id, n.product_rule_id) AS rule_id, b.tick IS NOT NULL AS judged, "
+    "(b.mention_sum - a.mention_sum) / 720 > a.prev_mean AS lasting FROM notes n "
+    "JOIN series a ON a.tick = n.tick AND a.product_id IS NOT DISTINCT FROM n.product_id "
+    "LEFT JOIN series b ON b.tick = n.tick + 720 AND b.product_id IS NOT DISTINCT FROM n.product_id)")) + (
+    "SELECT r.rule_id, count(f.rule_id) AS notifications, count(*) FILTER (judged) AS judged, "
+    "count(*) FILTER (lasting) AS lasting, "
+    "CASE WHEN count(*) FILTER (judged) > 0 THEN count(*) FILTER (lasting) / count(*) FILTER (judged) END AS precision "
+    "FROM rule_ids r LEFT JOIN followed f ON f.rule_id = r.rule_id GROUP BY r.rule_id")
+
+ALERT_INCIDENTS_SQL = _with(*_notifications_ctes(), (
+    "named AS (SELECT coalesce(brand_rule_id, product_rule_id) AS rule_id, CASE WHEN brand_rule_id IS NOT NULL "
+    "THEN 'brand' ELSE 'product:' || CAST(product_id AS VARCHAR) END AS subject_key, tick, percentage_exceeded FROM notes)"), (
+    "marked AS (SELECT *, tick - lag(tick, 1, -1000) OVER (PARTITION BY rule_id, subject_key ORDER BY tick) > 120 AS new FROM named)"), (
+    "numbered AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY rule_id, subject_key ORDER BY tick) AS k FROM marked)"), (
+    "runs AS (SELECT rule_id, subject_key, min(tick) AS start_tick, max(tick) AS end_tick, count(*) AS notifications, "
+    "max(percentage_exceeded) AS peak_rate FROM numbered GROUP BY rule_id, subject_key, k)"), (
+    f"seen AS (SELECT 'brand' AS subject_key, {_tick('created_at', 5)} AS tick, author_id FROM brand UNION ALL "
+    "SELECT 'product:' || CAST(product_id AS VARCHAR), tick, author_id FROM hits)"), (
+    "by_author AS (SELECT r.rule_id, r.subject_key, r.start_tick, s.author_id, count(*) AS n FROM runs r JOIN seen s "
+    "ON s.subject_key = r.subject_key AND s.tick BETWEEN r.start_tick AND r.end_tick GROUP BY ALL)")) + (
+    "SELECT r.*, CAST(coalesce(sum(n), 0) AS BIGINT) AS mentions, count(n) AS authors, coalesce(max(n), 0) AS top_author_mentions "
+    "FROM runs r LEFT JOIN by_author USING (rule_id, subject_key, start_tick) GROUP BY ALL")
+
+KEYWORD_NOISE_SQL = _with(
+    _EN_ES, *_keyword_ctes(False),
+    f"posts AS (SELECT row_number() OVER () AS rid, {_wrap('text')} AS wt, {_wrap(_lower('text'))} AS lowered "
+    f"FROM en_es WHERE text IS NOT NULL AND NOT regexp_matches(text, '{_EOL}'))",
+    f"needles AS (SELECT product_id, keyword, {_wrapped_term('keyword')} AS needle FROM keywords)",
+    f"names AS (SELECT product_id, {_wrapped_term(_norm('name'))} AS full_name FROM watched)",
+    "found AS (SELECT rid, product_id, keyword, contains(lowered, full_name) AS named, "
+    "count(*) OVER (PARTITION BY rid, product_id) AS together "
+    "FROM posts JOIN needles ON contains(wt, needle) JOIN names USING (product_id))") + (
+    "SELECT k.product_id, k.keyword, count(rid) AS hits, count(*) FILTER (together = 1) AS sole_hits, "
+    "count(*) FILTER (named) AS named_hits FROM keywords k LEFT JOIN found f "
+    "ON f.product_id = k.product_id AND f.keyword = k.keyword GROUP BY ALL")
+
+UNWATCHED_RISES_SQL = _with(
+    *_names_ctes(False), _PRODUCT_RULES, _WATCHED,
+    f"events AS (SELECT product_id, {_tick('created_at', 5)} AS tick FROM matches "
+    "WHERE product_id NOT IN (SELECT product_id FROM watched))",
+    "mentioned AS (SELECT DISTINCT product_id FROM events)",
+    *_series("mentioned", "events", "product_id", 5, "delta")) + (
+    "SELECT product_id, any_value(name) AS name, CAST(sum(mentions) AS BIGINT) AS mentions, max(rate) AS peak_rate, "
+    "arg_max(tick, (rate, -tick)) AS peak_tick FROM rates JOIN product_catalog USING (product_id) "
+    "GROUP BY product_id HAVING max(rate) > 0")
