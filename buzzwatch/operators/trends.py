@@ -114,13 +114,18 @@ def running_sums(events: DataFrame, state: DataFrame, keys: list[str], last: int
         "_sum", F.col("s0") + F.col("_local") + F.col("_offset"))
 
 
+def stretch_end(last: int) -> Column:
+    """The last of the quiet ticks that follow a row of ``running_sums``."""
+    block_end = F.least(F.col("t0") + 1 + (F.col("_block") + 1) * F.col("_size"), F.lit(last + 1))
+    return F.coalesce(F.col("_next"), block_end) - 1
+
+
 def means(summed: DataFrame, keys: list[str], last: int, mode: str = "delta", dense: bool = True,
           emit_from: int | None = None) -> DataFrame:
     """Running means and rates from ``running_sums``; the arguments are those of ``continue_means``."""
     start = F.col("t0") + 1
     if dense:
-        block_end = F.least(start + (F.col("_block") + 1) * F.col("_size"), F.lit(last + 1))
-        stop = F.coalesce(F.col("_next"), block_end) - 1
+        stop = stretch_end(last)
         first = F.col("tick") if emit_from is None else F.greatest(F.col("tick"), F.lit(emit_from))
         if emit_from is not None:
             summed = summed.where(stop >= F.lit(emit_from))

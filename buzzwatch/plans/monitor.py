@@ -72,10 +72,13 @@ class Monitor:
         return cls(spark, t.statuses, t.catalog, t.alert_rules, t.stop_terms, t.brand_terms,
                    options or MonitorOptions())
 
-    def with_stored_posts(self) -> "Monitor":
-        """The same monitor on a stored copy of the posts, so that several results read the feed once."""
+    def with_stored_posts(self, *columns: str) -> "Monitor":
+        """The same monitor on a stored copy of the posts, so that several results read the feed once.
+
+        ``columns`` names what the copy holds besides the columns that the monitor needs.
+        """
         copy = replace(self, bounds=self.tick_range)
-        copy.posts = stored(self.posts.select("status_id", "created_at", "received_at", "text"), "posts")
+        copy.posts = stored(self.posts.select("status_id", "created_at", "received_at", "text", *columns), "posts")
         return copy
 
     # --------------------------------------------------------------- inputs

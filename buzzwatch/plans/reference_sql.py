@@ -433,3 +433,30 @@ UNWATCHED_RISES_SQL = _with(
     "SELECT product_id, any_value(name) AS name, CAST(sum(mentions) AS BIGINT) AS mentions, max(rate) AS peak_rate, "
     "arg_max(tick, (rate, -tick)) AS peak_tick FROM rates JOIN product_catalog USING (product_id) "
     "GROUP BY product_id HAVING max(rate) > 0")
+
+
+def _after_erasure(sql: str) -> str:
+    return f"({sql.replace('FROM statuses', 'FROM remaining')})"
+
+
+ERASE_ACCOUNT_SQL = "WITH remaining AS (SELECT * FROM statuses WHERE author_id <> 4242424242) " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_before, "
+    f"(SELECT count(*) FROM {_after_erasure(sql)}) AS rows_after"
+    for name, sql in (("statuses", "SELECT * FROM statuses"), *_MONITOR_TABLES))
+
+
+def _delayed_notifications(seconds: int) -> str:
+    """``(rule_id, tick, product_id)`` of the notifications without statuses that arrive later than so many seconds."""
+    in_time = f"{_EN_ES[:-1]} AND epoch_us(received_at) - epoch_us(created_at) <= {seconds * 1_000_000})"
+    return ("SELECT coalesce(brand_rule_id, product_rule_id) AS rule_id, tick, product_id "
+            f"FROM ({NOTIFICATIONS_SQL.replace(_EN_ES, in_time)})")
+
+
+ALERT_DELAY_TRADEOFF_SQL = _with(_RULE_IDS, f"whole AS MATERIALIZED ({_delayed_notifications(1 << 40)})") + " UNION ALL ".join(
+    f"SELECT {seconds}::BIGINT AS allowance_seconds, r.rule_id, count(a.tick) AS raised, "
+    "count(*) FILTER (a.tick IS NULL AND w.tick IS NOT NULL) AS missed, "
+    "count(*) FILTER (a.tick IS NOT NULL AND w.tick IS NULL) AS extra "
+    f"FROM ({_delayed_notifications(seconds)}) a FULL JOIN whole w ON a.rule_id = w.rule_id AND a.tick = w.tick "
+    "AND coalesce(a.product_id, -1) = coalesce(w.product_id, -1) "
+    "RIGHT JOIN rule_ids r ON r.rule_id = coalesce(a.rule_id, w.rule_id) GROUP BY r.rule_id"
+    for seconds in (5, 60, 600, 3600, 21600))
