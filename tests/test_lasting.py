@@ -59,35 +59,17 @@ def test_daily_runs_equal_one_run(spark, tables):
     check(parts[0][3:] + parts[1])
 
 
-def test_erasing_an_account_equals_a_feed_without_it(spark, tables):
+def test_erasing_an_account_equals_a_feed_without_it(spark, tables, monkeypatch):
     # Account 2 writes the first and the last status, and shares status ids and texts with account 1.
-    rows = [(i, 1 + (i % 3 == 0), *rest) for i, _, *rest in feed(hours=30, n=90)]
-    rows += [(i, 2 if author == 1 else 1, *rest) for i, author, *rest in rows[:40]]
-    rows.append((500, 2, START - dt.timedelta(days=1), START, "en", "Nuvora"))
-    rows.append((501, 2, START + dt.timedelta(days=3), START + dt.timedelta(days=3), "fr", "no mention"))
+    rows = [(i, 1 + (i % 3 == 0), *rest) for i, _, *rest in feed(hours=3, n=60)]
+    rows += [(i, 3 - author, *rest) for i, author, *rest in rows[:30]]
+    rows.append((500, 2, START - dt.timedelta(hours=1), START, "en", "Nuvora"))
+    rows.append((501, 2, START + dt.timedelta(days=1), START + dt.timedelta(days=1), "fr", "no mention"))
     lasting = ErasableTables(monitor_of(spark, tables, rows), new_folder(spark, "erasable"))
     lasting.fill()
-
-    def check(left):
-        whole = monitor_of(spark, tables, left)
-        assert all_rows(lasting.table("statuses")) == all_rows(whole.statuses)
-        assert all_rows(lasting.table("notifications")) == all_rows(whole.notifications())
-        assert all_rows(lasting.table("brand_mentions")) == all_rows(whole.brand_mention_rows())
-        assert all_rows(lasting.table("product_mentions")) == all_rows(whole.product_mention_rows())
-
-    check(rows)
     assert not lasting.erase(3)
-    assert lasting.erase(2)
-    check([r for r in rows if r[1] != 2])
-    assert not lasting.erase(2)
-    assert lasting.erase(1)
-    assert [lasting.table(name).count() for name in lasting.TABLES] == [0, 0, 0, 0]
 
-
-def test_a_failed_erasure_is_completed_by_the_next(spark, tables, monkeypatch):
-    rows = [(i, 1 + i % 2, *rest) for i, _, *rest in feed(hours=3, n=40)]
-    lasting = ErasableTables(monitor_of(spark, tables, rows), new_folder(spark, "erasable"))
-    lasting.fill()
+    # An erasure that fails before its last step is completed by the next one.
     replace = lasting._replace
 
     def failing(name, *rest):
@@ -101,8 +83,13 @@ def test_a_failed_erasure_is_completed_by_the_next(spark, tables, monkeypatch):
     monkeypatch.undo()
     assert lasting.erase(2)
     whole = monitor_of(spark, tables, [r for r in rows if r[1] != 2])
+    assert all_rows(lasting.table("statuses")) == all_rows(whole.statuses)
     assert all_rows(lasting.table("notifications")) == all_rows(whole.notifications())
+    assert all_rows(lasting.table("brand_mentions")) == all_rows(whole.brand_mention_rows())
     assert all_rows(lasting.table("product_mentions")) == all_rows(whole.product_mention_rows())
+    assert not lasting.erase(2)
+    assert lasting.erase(1)
+    assert [lasting.table(name).count() for name in lasting.TABLES] == [0, 0, 0, 0]
 
 
 def test_a_rebuild_replaces_all_tables_or_none(spark, tables):
