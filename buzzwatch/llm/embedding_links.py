@@ -14,9 +14,11 @@ as all that they have in view is similar. What is found is confirmed by
 cosine in double precision.
 
 The tasks return counts and one link per vector and pair of shards that keeps
-its component together, never all pairs of a dense group. The number of pairs of
-shards grows with the square of the table, so shards should be as large as the
-memory of a task allows; the searches of a pair are dealt out to several tasks.
+its component together, never all pairs of a dense group. A task holds the graph
+of one shard, and the vectors to look up in it pass by, a part of a shard at a
+time, so its memory doesn't grow with the table. The number of pairs of shards
+grows with the square of the table, so shards should be as large as the memory of
+a task allows.
 
 Defined cases: vectors that are null, empty, zero or hold null or non-finite
 components link with nothing, nor do vectors of different lengths. Repeated
@@ -30,14 +32,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzwatch.llm.common import stored
+from buzzwatch.llm.common import release_memory, stored
 from buzzwatch.llm.components import components
 
 SHARD_SIZE = 32768
-# Tasks that share the searches between two shards.
+# Tasks that share the searches in a shard.
 PARTS = 4
 DEGREE = 16
 BEAM = 32
@@ -48,6 +51,9 @@ TOP_LAYER, LAYER_RATIO = 256, 8
 GROUP = 1024
 # Vectors looked up at a time, and vectors whose neighbours a search visits in one step.
 LOOKED_UP, STEP = 256, 4
+# Places that the beams of the vectors looked up at a time may have in all, vectors that get links back at a time,
+# and pairs confirmed at a time.
+IN_VIEW, LINKED_BACK, CONFIRMED = 1 << 20, 2048, 1 << 16
 
 
 @dataclass
@@ -162,22 +168,30 @@ def _link_back(vectors: np.ndarray, links: np.ndarray, new: np.ndarray, degree:
     back = np.full((len(owners), degree), -1)
     kept = place < degree
     back[np.searchsorted(owners, target[kept]), place[kept]] = source[kept]
-    links[owners] = _choose(vectors, owners, np.concatenate([links[owners], back], axis=1), links.shape[1])
+    for start in range(0, len(owners), LINKED_BACK):
+        some = owners[start:start + LINKED_BACK]
+        others = np.concatenate([links[some], back[start:start + LINKED_BACK]], axis=1)
+        links[some] = _choose(vectors, some, others, links.shape[1])
 
 
 def look_up(graph: Graph, queries: np.ndarray, limit: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, vector) whose similarity is at least ``limit``, some queries at a time."""
     n = len(graph.vectors)
     for start in range(0, len(queries), LOOKED_UP):
-        rows = np.arange(start, min(start + LOOKED_UP, len(queries)))
-        width = beam
-        while len(rows):
+        waiting = [(np.arange(start, min(start + LOOKED_UP, len(queries))), beam)]
+        while waiting:
+            rows, width = waiting.pop()
+            at_once = max(1, IN_VIEW // width)
+            if len(rows) > at_once:
+                waiting.append((rows[at_once:], width))
+                rows = rows[:at_once]
             ids, near = _search(graph.vectors, graph.layers[-1], queries[rows],
                                 _descend(graph.vectors, graph.layers, queries[rows]), width)
             full = (near >= limit).all(axis=1) & (width < n)
             row, column = np.nonzero((near >= limit) & ~full[:, None])
             yield rows[row], ids[row, column]
-            rows, width = rows[full], width * 4
+            if full.any():
+                waiting.append((rows[full], min(width * 4, n)))
 
 
 def _changed_copies(vectors: np.ndarray, limit: float) -> np.ndarray:
@@ -230,55 +244,97 @@ def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[:] = labels[labels]
 
 
-SHARD = "shard long, ids binary, weights binary, sizes binary, vectors binary, layers array<binary>"
+# A graph has layers and no part; the others are the parts of its vectors that are looked up elsewhere.
+SHARD = "shard long, part int, ids binary, weights binary, sizes binary, width int, vectors binary, layers array<binary>"
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = np.asarray(vectors, float)
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _build_shard(rows: pa.Table) -> pa.Table:
-    values = rows["embedding"].to_pylist()
-    sizes = np.array([len(v) for v in values])
-    vectors = np.zeros((len(values), sizes.max()))
-    for i, value in enumerate(values):
-        vectors[i, :len(value)] = value
-    order = np.random.default_rng(len(values)).permutation(len(values))
-    vectors, graph = vectors[order], build_graph(_unit(vectors[order]))
-    column = {"ids": rows["id"].to_numpy()[order], "weights": rows["weight"].to_numpy()[order], "sizes": sizes[order]}
-    return pa.table({"shard": [rows["shard"][0].as_py()], **{k: [v.astype(np.int64).tobytes()] for k, v in column.items()},
-                     "vectors": [vectors.tobytes()], "layers": [[x.tobytes() for x in graph.layers]]})
+def _dense(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors as the rows of one array, filled up with zeros, and their lengths."""
+    sizes = pc.list_value_length(values).to_numpy().astype(np.int64)
+    flat = pc.list_flatten(values).to_numpy()
+    vectors = np.zeros((len(sizes), sizes.max()), np.float32 if flat.dtype == np.float32 else float)
+    vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = flat
+    return vectors, sizes
 
 
-def _read_shard(row: dict, side: str) -> tuple[np.ndarray, ...]:
-    ids, weights, sizes = (np.frombuffer(row[f"{name}{side}"], np.int64) for name in ("ids", "weights", "sizes"))
-    return ids, weights, sizes, np.frombuffer(row[f"vectors{side}"]).reshape(len(ids), -1)
+def _build_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The graph of a shard, and its vectors in parts."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    rows = pa.Table.from_batches(batches)
+    vectors, sizes = _dense(rows["embedding"])
+    order = np.random.default_rng(len(vectors)).permutation(len(vectors))
+    vectors, sizes = vectors[order], sizes[order]
+    ids, weights = (rows[name].to_numpy()[order].astype(np.int64) for name in ("id", "weight"))
+    graph = build_graph(_unit(vectors))
+    schema = pa.schema([("shard", pa.int64()), ("part", pa.int32()), ("ids", pa.binary()), ("weights", pa.binary()),
+                        ("sizes", pa.binary()), ("width", pa.int32()), ("vectors", pa.binary()), ("layers", pa.list_(pa.binary()))])
+    for part in (None, *range(PARTS)):
+        own = slice(part, None, None if part is None else PARTS)
+        yield pa.RecordBatch.from_pylist([{
+            "shard": rows["shard"][0].as_py(), "part": part, "ids": ids[own].tobytes(), "weights": weights[own].tobytes(),
+            "sizes": sizes[own].tobytes(), "width": vectors.shape[1], "vectors": vectors[own].tobytes(),
+            "layers": [x.tobytes() for x in graph.layers] if part is None else None}], schema)
+    release_memory()
+
+
+def _read_shard(row: dict) -> tuple[np.ndarray, ...]:
+    ids, weights, sizes = (np.frombuffer(row[name], np.int64) for name in ("ids", "weights", "sizes"))
+    kind = np.float32 if len(row["vectors"]) == 4 * len(ids) * row["width"] else float
+    return ids, weights, sizes, np.frombuffer(row["vectors"], kind).reshape(len(ids), -1)
+
+
+def _widened(vectors: np.ndarray, width: int) -> np.ndarray:
+    return vectors if vectors.shape[1] >= width else np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
 
 
 def _compare_shards(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
-    """For each vector with links between two shards: their number, and one vector that its links lead to."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        ids, weights, sizes, vectors = _read_shard(row, "")
-        own, own_weights, own_sizes, queries = _read_shard(row, "_q")
+    """For each vector with links between two shards: their number, and one vector that its links lead to.
+
+    The rows are a graph and then parts of shards, whose vectors are looked up in it.
+    """
+    for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+        if row["layers"] is not None:
+            shard, (ids, weights, sizes, vectors) = row["shard"], _read_shard(row)
+            graph = Graph(_unit(vectors), [np.frombuffer(x, np.int32).reshape(-1, 2 * DEGREE) for x in row["layers"]])
+            continue
+        own, own_weights, own_sizes, queries = _read_shard(row)
         width = max(vectors.shape[1], queries.shape[1])
-        vectors, queries = (np.pad(v, ((0, 0), (0, width - v.shape[1]))) for v in (vectors, queries))
-        graph = Graph(_unit(vectors), [np.frombuffer(x, np.int32).reshape(-1, 2 * DEGREE) for x in row["layers"]])
-        same = row["shard"] == row["shard_q"]
-        norms, own_norms = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
-        counts, labels = np.zeros(len(own) + len(ids), np.int64), np.arange(len(own) + len(ids))
-        for a, b in find_links(graph, _unit(queries[row["part"]::PARTS]), limit - 1e-5):
-            a = a * PARTS + row["part"]
-            cosine = np.einsum("nd,nd->n", queries[a], vectors[b]) / (own_norms[a] * norms[b])
-            true = (cosine >= limit) & (own_sizes[a] == sizes[b]) & (own[a] != ids[b])
+        if vectors.shape[1] < width:
+            vectors, graph = _widened(vectors, width), Graph(_widened(graph.vectors, width), graph.layers)
+        queries, same = _widened(queries, width), row["shard"] == shard
+        both = ids if same else np.concatenate([ids, own])
+        counts, labels = np.zeros(len(both), np.int64), np.arange(len(both))
+        for a, b in confirmed_links(graph, vectors, queries, limit):
+            true = own_sizes[a] == sizes[b]
+            true &= own[a] != ids[b]
             a, b = a[true], b[true]
-            np.add.at(counts, a, weights[b])
+            places = a * PARTS + row["part"] if same else len(ids) + a
+            np.add.at(counts, places, weights[b])
             if not same:
-                np.add.at(counts, len(own) + b, own_weights[a])
-            _join(labels, a, b if same else len(own) + b)
+                np.add.at(counts, b, own_weights[a])
+            _join(labels, places, b)
         linked = np.flatnonzero((counts > 0) | (labels != np.arange(len(labels))))
-        both = np.concatenate([own, ids])
         yield pa.RecordBatch.from_arrays([pa.array(both[linked]), pa.array(counts[linked]), pa.array(both[labels[linked]])],
                                          names=["id", "n", "other"])
+    release_memory()
+
+
+def confirmed_links(graph: Graph, vectors: np.ndarray, queries: np.ndarray,
+                    limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, vector) whose cosine in double precision is at least ``limit``, a bounded number at a time."""
+    for found, known in find_links(graph, _unit(queries), limit - 1e-5):
+        for start in range(0, len(found), CONFIRMED):
+            a, b = found[start:start + CONFIRMED], known[start:start + CONFIRMED]
+            x, y = queries[a].astype(float), vectors[b].astype(float)
+            cosine = np.einsum("nd,nd->n", x, y) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
+            yield a[cosine >= limit], b[cosine >= limit]
 
 
 def embedding_links(vectors: DataFrame, limit: float = 0.9, shard_size: int = SHARD_SIZE, vec_id: str = "vec_id",
@@ -291,14 +347,18 @@ def embedding_links(vectors: DataFrame, limit: float = 0.9, shard_size: int = SH
     keyed = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), value.alias("embedding"), key.alias("key"))
     classes = stored(keyed.where("key IS NOT NULL").groupBy("key").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("weight"), F.first("embedding").alias("embedding")), "vectors")
-    shards = -(-classes.count() // shard_size)
-    graphs = stored(classes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(max(shards, 1))))
-                    .select("id", "weight", "embedding", "shard").groupBy("shard").applyInArrow(_build_shard, SHARD), "graphs")
-    asking = graphs.select(*(F.col(c).alias(f"{c}_q") for c in ("shard", "ids", "weights", "sizes", "vectors")),
-                           F.explode(F.sequence("shard", F.lit(max(shards, 1) - 1).cast("long"))).alias("shard"))
-    tasks = max(1, shards * (shards + 1) // 2 * PARTS)
-    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
-    found = stored(graphs.join(asking, "shard").withColumn("part", parts).repartition(tasks)
+    shards = max(1, -(-classes.count() // shard_size))
+    dealt = classes.select("id", "weight", "embedding", F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
+    graphs = stored(dealt.repartitionById(shards, F.col("shard").cast("int")).mapInArrow(_build_shard, SHARD), "graphs")
+    # Of two shards, one is looked up in the other, and each shard takes up about half of the others.
+    other, own = F.col("host"), F.col("shard")
+    met = F.when((other + own) % 2 == 0, other >= own).otherwise(other < own)
+    hosts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
+    asking = graphs.where("part IS NOT NULL").withColumn("host", hosts).where(met)
+    asked = graphs.where("part IS NULL").withColumn("host", own).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    task = (other * PARTS + F.col("part")).cast("int")
+    found = stored(asked.unionByName(asking).repartitionById(shards * PARTS, task).sortWithinPartitions(F.col("layers").isNull())
                    .mapInArrow(lambda batches: _compare_shards(batches, limit), "id long, n long, other long"), "found")
     labels = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))

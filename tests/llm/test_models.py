@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import functions as F
 
@@ -167,3 +168,28 @@ def test_audit_widens_the_beam_without_natural_links():
     poor = embedding_links.Graph(vectors, [np.where(np.arange(x.shape[1]) < 2, x, -1) for x in good.layers])
     assert embedding_links.audited_beam(good, queries, 0.9) == embedding_links.BEAM
     assert embedding_links.audited_beam(poor, queries, 0.9) > 4 * embedding_links.BEAM
+
+
+def test_a_search_task_holds_one_graph_and_parts_of_other_shards(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(700, 16)).astype(np.float32)
+    # Every vector has one changed copy, which may lie in any shard.
+    vectors = np.concatenate([vectors, vectors * 2 + rng.normal(size=vectors.shape).astype(np.float32) * 0.02])
+    rows = pa.RecordBatch.from_pydict({
+        "id": range(1400), "weight": [1] * 1400, "embedding": pa.array(vectors.tolist(), pa.list_(pa.float32())), "shard": [0] * 1400})
+    graph, *parts = embedding_links._build_shard([rows])
+    assert [len(part["ids"][0].as_py()) // 8 for part in parts] == [1400 // embedding_links.PARTS] * embedding_links.PARTS
+    found = [r["id"] for batch in embedding_links._compare_shards([graph, *parts], 0.9) for r in batch.to_pylist()]
+    assert len(set(found)) >= 0.98 * 1400
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    linked = embedding_links.embedding_links(table, shard_size=200).collect()
+    assert sum(r.n_links >= 1 and r.component_id == r.vec_id % 700 for r in linked) >= 0.97 * 1400
+
+
+def test_pairs_of_a_dense_group_are_confirmed_some_at_a_time(monkeypatch):
+    monkeypatch.setattr(embedding_links, "CONFIRMED", 1000)
+    rng = np.random.default_rng(5)
+    vectors = (1 + rng.normal(size=(200, 16)) * 0.05).astype(np.float32)
+    graph = embedding_links.build_graph(embedding_links._unit(vectors))
+    sizes = [len(a) for a, _ in embedding_links.confirmed_links(graph, vectors, vectors, 0.9)]
+    assert max(sizes) <= 1000 and sum(sizes) >= 0.98 * 200 ** 2
