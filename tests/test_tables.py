@@ -34,6 +34,26 @@ def test_a_reopened_mention_table_keeps_its_rows(spark):
     assert rows == {(1, "brand", "x"), (2, "brand", "y"), (3, "product:7", "z")}
 
 
+def test_each_subject_keeps_its_own_first_delivery(spark):
+    later, latest = DAY + dt.timedelta(hours=1), DAY + dt.timedelta(hours=2)
+    table = upsert.MentionTable(spark, new_folder(spark, "mentions"))
+    rows = [(1, [7, 8], later, "b"), (1, [8, 9], DAY, "c"), (1, [None], latest, "a"), (1, [7, 8], latest, "b"), (1, [7], later, "a")]
+    table.merge(spark.createDataFrame(rows, "status_id long, product_ids array<long>, received_at timestamp, text string"), 0)
+    table.merge(mentions(spark, [(1, "product:9", 9, latest, "d"), (1, "product:5", 5, latest, "d")]), 1)
+    assert {(r.subject, r.text) for r in table.read().collect()} == {
+        ("product:7", "a"), ("product:8", "c"), ("product:9", "c"), ("brand", "a"), ("product:5", "d")}
+    # Products of one name share a stored row.
+    assert spark.read.parquet(table.path).count() < table.read().count() == 5
+
+
+def test_products_of_one_name_are_matched_once(spark):
+    posts = spark.createDataFrame([(1, "a Red Ring"), (2, "red ringlet")], "status_id long, text string")
+    catalog = spark.createDataFrame([(1, "Red Ring"), (2, "red ring!"), (3, None)], "product_id long, name string")
+    (found,) = matching.name_matches(posts, catalog).collect()
+    assert (found.status_id, found.normalized, sorted(found.product_ids)) == (1, "red ring", [1, 2])
+    assert sorted(r.product_id for r in matching.product_name_matches(posts, catalog).collect()) == [1, 2]
+
+
 def test_a_day_without_rows_is_replaced_too(spark):
     path = new_folder(spark, "by_day")
     days = [dt.date(2026, 3, d) for d in (3, 4, 5)]
