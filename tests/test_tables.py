@@ -54,6 +54,15 @@ def test_products_of_one_name_are_matched_once(spark):
     assert sorted(r.product_id for r in matching.product_name_matches(posts, catalog).collect()) == [1, 2]
 
 
+def test_texts_are_paired_with_names_they_hold_in_a_row(spark):
+    posts = spark.createDataFrame([("ring 7 red, ring 12 of six blue stones",)], "text string")
+    names = spark.createDataFrame([(f"ring {i}",) for i in range(100)] + [("ring 12 of six blue moons",), ("red",)], "normalized string")
+    keys = matching._with_phrase_keys(posts, "text", [1, 2, 4])
+    paired = [r.normalized for r in keys.join(matching._name_keys(names), "key").collect()]
+    # Only a long name is left to the exact test.
+    assert sorted(paired) == ["red", "ring 12", "ring 12 of six blue moons", "ring 7"]
+
+
 def test_a_day_without_rows_is_replaced_too(spark):
     path = new_folder(spark, "by_day")
     days = [dt.date(2026, 3, d) for d in (3, 4, 5)]
