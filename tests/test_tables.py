@@ -105,9 +105,14 @@ def test_names_match_alike_however_the_catalog_is_joined(spark, sf0001):
         return matching.product_name_matches(posts, tables.catalog).select("status_id", "received_at", "product_id").collect()
 
     small = found()
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert sorted(found()) == sorted(small)
+        # At 300 bytes the keys of the names are broadcast, but not the names.
+        for threshold in ("-1", "300"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            assert sorted(found()) == sorted(small)
+        # Then the words of the texts are neither stored nor shuffled.
+        matches = matching.product_name_matches(filters.filter_languages(tables.statuses), tables.catalog)
+        assert not [file for file in matches.inputFiles() if "numbered_posts" in file]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
     assert len(small) > 100
