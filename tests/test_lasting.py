@@ -59,6 +59,15 @@ def test_daily_runs_equal_one_run(spark, tables):
     check(parts[0][3:] + parts[1])
 
 
+def test_a_text_is_stored_once_for_all_products_of_a_name(spark, tables):
+    monitor = monitor_of(spark, tables, [(1, 1, START, START, "en", "my red ring")])
+    monitor.catalog = spark.createDataFrame([(i, "Red Ring", None) for i in range(5)], schemas.PRODUCT_CATALOG)
+    daily = DailyMonitor(monitor, new_folder(spark, "daily"))
+    daily.run(FIRST_DAY, monitor.statuses)
+    assert spark.read.parquet(f"{daily.folder}/product_mentions").count() == 1
+    assert all_rows(daily.table("product_mentions")) == all_rows(monitor.product_mention_rows())
+
+
 def test_erasing_an_account_equals_a_feed_without_it(spark, tables, monkeypatch):
     # Account 2 writes the first and the last status, and shares status ids and texts with account 1.
     rows = [(i, 1 + (i % 3 == 0), *rest) for i, _, *rest in feed(hours=3, n=60)]
