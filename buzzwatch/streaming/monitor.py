@@ -207,7 +207,7 @@ class StreamMonitor:
         posts = filters.filter_languages(batch)
         brand = mentions.brand_mention_rows(matching.brand_matches(posts, self.brand_terms, "whole"))
         catalog = Tables(self.spark, self.tables).catalog
-        product = mentions.product_mention_rows(matching.product_name_matches(posts, catalog))
+        product = mentions.listed_mention_rows(matching.name_matches(posts, catalog))
         write_batch(brand, f"{self.out}/brand_mentions", batch_id)
         write_batch(product, f"{self.out}/product_mentions", batch_id)
 
@@ -242,5 +242,5 @@ class StreamMonitor:
 
     def mention_rows(self) -> DataFrame:
         brand = read_all(self.spark, f"{self.out}/brand_mentions", schemas.BRAND_MENTIONS)
-        product = read_all(self.spark, f"{self.out}/product_mentions", schemas.PRODUCT_MENTIONS)
-        return mentions.tagged_mentions(brand, product)
+        product = read_all(self.spark, f"{self.out}/product_mentions", schemas.LISTED_MENTIONS)
+        return mentions.tagged_mentions(brand, mentions.unlisted(product))
