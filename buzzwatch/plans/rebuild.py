@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buzzwatch import schemas
+from buzzwatch.operators import mentions
 from buzzwatch.plans.monitor import Monitor
 from buzzwatch.session import new_folder, stored
 from buzzwatch.sources import feed
@@ -17,7 +18,7 @@ from buzzwatch.sources.tables import Tables
 from buzzwatch.streaming.batches import VersionedState
 
 LATEST = 1 << 62
-RESULTS = {"brand_mentions": schemas.BRAND_MENTIONS, "product_mentions": schemas.PRODUCT_MENTIONS,
+RESULTS = {"brand_mentions": schemas.BRAND_MENTIONS, "product_mentions": schemas.LISTED_MENTIONS,
            "notifications": schemas.NOTIFICATIONS}
 
 
@@ -33,7 +34,8 @@ class RebuiltTables:
         version = self.versions.latest_before(LATEST)
         if version is None:
             raise ValueError("the tables have never been built")
-        return self.versions.read(name, version)
+        rows = self.versions.read(name, version)
+        return mentions.unlisted(rows) if name == "product_mentions" else rows
 
     def rebuild(self, payloads: DataFrame, tables: Tables) -> None:
         """Replace all tables by those of the given feed lines."""
@@ -48,7 +50,7 @@ class RebuiltTables:
         else:
             monitor = Monitor(self.spark, statuses, tables.catalog, tables.alert_rules, tables.stop_terms,
                               tables.brand_terms).with_stored_posts()
-            results = {"brand_mentions": monitor.brand_mention_rows(), "product_mentions": monitor.product_mention_rows(),
+            results = {"brand_mentions": monitor.brand_mention_rows(), "product_mentions": monitor.listed_mention_rows(),
                        "notifications": monitor.notifications()}
         for name, rows in results.items():
             self.versions.write(name, rows, version)
