@@ -56,6 +56,8 @@ RANGES, SKETCH_BITS = 1024, 2048
 MARGIN, SMALL_MARGIN, SMALL = 0.1, 0.2, 200
 # How far above the limit an estimate makes a good partner.
 SURE = 0.05
+# Packed ids that are sent to all tasks at most, some 50 bytes each.
+SENT = 1_000_000
 # Texts of a bucket that are compared in one place.
 SLICE = 500
 # Pairs to hold before each component's best partner is chosen among them.
@@ -384,6 +386,20 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(list_sets, "id long, shingles binary")
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is among ``ids``.
+
+    64 neighbouring ids are the bits of one number. That makes them small enough to
+    be sent to the rows, whose texts would otherwise all be shuffled to meet them.
+    """
+    word, bit = F.shiftright("id", 6), F.col("id").bitwiseAND(F.lit(63)).cast("int")
+    packed = stored(ids.select(word.alias("word"), F.expr("shiftleft(1L, cast(id & 63 AS int))").alias("one"))
+                    .groupBy("word").agg(F.bit_or("one").alias("bits")), "ids")
+    if packed.count() > SENT:
+        return rows.join(ids, "id", "left_semi")
+    return rows.withColumn("word", word).join(F.broadcast(packed), "word").where(F.getbit("bits", bit) == 1).select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame, limit: float = 0.85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to."""
     signed = stored(signatures(docs, band_count(limit), doc_id, text), "signatures")
@@ -394,9 +410,8 @@ def near_duplicates(docs: DataFrame, limit: float = 0.85, doc_id: str = "doc_id"
     buckets = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = stored(buckets.join(shared, "bucket"), "buckets")
-    similar = buckets.select("id").distinct()
-    sets = stored(_sets(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text)).join(similar, "id", "left_semi")),
-                  "shingles")
+    sets = stored(_sets(_with_ids(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text)),
+                                  buckets.select("id").distinct())), "shingles")
     links = found = None
     for chosen, all_pairs, join in ((buckets.where(F.col("band") < FIRST_BANDS), False, _chosen),
                                     (buckets, True, _chosen), (buckets, True, _remaining)):

@@ -134,3 +134,12 @@ def test_links_join_what_all_links_join():
     joined = brute_components(range(7), zip(*near_duplicates._joining(linked), strict=True))
     assert joined == {0: 0, 3: 0, 5: 0, 1: 1, 2: 1, 6: 1, 4: 4}
     assert len(near_duplicates._joining(linked)[0]) == 4
+
+
+def test_rows_with_given_ids_are_found_without_a_shuffle_of_texts(spark):
+    rng = random.Random(3)
+    ids = [-(1 << 63), -65, -64, -1, 0, 63, 64, (1 << 63) - 1, *(rng.randrange(-5000, 5000) for _ in range(500))]
+    docs = spark.createDataFrame([(i, "text") for i in [*ids, *range(-5000, 5000, 7)]], "id long, text string")
+    found = near_duplicates._with_ids(docs, spark.createDataFrame([(i,) for i in set(ids)], "id long"))
+    assert sorted(r.id for r in found.collect()) == sorted(r.id for r in docs.collect() if r.id in set(ids))
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
