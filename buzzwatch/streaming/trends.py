@@ -41,6 +41,7 @@ from buzzwatch.streaming.batches import VersionedState
 
 SUBJECT = "subject"
 PENDING_SCHEMA = "subject string, tick bigint, mentions bigint"
+TREND_SCHEMA = "subject string, s0 bigint, n0 bigint, t0 bigint"
 FRONTIER_SCHEMA = "received_us bigint, closed bigint"
 
 
@@ -109,11 +110,11 @@ class TrendStream:
             if self.begun is not None:
                 return self.begun, pending, None, int(self.begun.agg(F.min("t0")).first()[0])
             return self._new(self.subjects, self.origin - 1), pending, None, self.origin - 1
-        front = self.state.read("frontier", version).first()
+        front = self.state.read("frontier", version, FRONTIER_SCHEMA).first()
         closed = int(front["closed"])
-        trend = self.state.read("trend", version).select(SUBJECT, "s0", "n0", "t0")
+        trend = self.state.read("trend", version, TREND_SCHEMA)
         added = self._new(self.subjects.join(trend, SUBJECT, "left_anti"), closed)
-        pending = self.state.read("pending", version).select(SUBJECT, "tick", "mentions")
+        pending = self.state.read("pending", version, PENDING_SCHEMA)
         return trend.unionByName(added), pending, front["received_us"], closed
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -158,7 +159,8 @@ class TrendStream:
                              F.greatest(F.lit(now_closed), F.col("t0")).cast("bigint").alias("t0")))
         self.state.write("trend", trend, step)
         self.state.write("pending", counts.where(F.col("tick") > F.lit(now_closed)), step)
-        frontier = self.spark.createDataFrame([(received_us, now_closed)], FRONTIER_SCHEMA)
+        frontier = self.spark.range(0, 1, 1, 1).select(
+            F.lit(received_us).cast("bigint").alias("received_us"), F.lit(now_closed).cast("bigint").alias("closed"))
         self.state.write("frontier", frontier, step)
         self.state.commit(step)
         counts.unpersist()
