@@ -68,12 +68,18 @@ class ClosedTicks:
 
     @cached_property
     def _sums(self) -> DataFrame:
-        return running_sums(self.counts, self.trend, [SUBJECT], self.last)
+        # Each kind of rule reads them anew. They are small: subjects times the ticks with mentions.
+        return running_sums(self.counts, self.trend, [SUBJECT], self.last).persist()
 
     def series(self, mode: str = "delta", dense: bool = True) -> DataFrame:
         """Running means of every subject over the closed ticks, with the quiet ones or without."""
         return means(self._sums, [SUBJECT], self.last, mode, dense)
 
+    def release(self) -> None:
+        """Free what the series were kept in."""
+        if "_sums" in self.__dict__:
+            self._sums.unpersist()
+
 
 class TrendStream:
     """The per-batch state machine behind the streaming counts and alerts.
@@ -149,7 +155,9 @@ class TrendStream:
         now_closed = closed if received_us is None else max(closed, through(received_us, self.seconds, self.lateness))
         if now_closed > closed:
             done = counts.where(F.col("tick") <= F.lit(now_closed))
-            self.on_closed(ClosedTicks(step, closed + 1, now_closed, done, trend))
+            ticks = ClosedTicks(step, closed + 1, now_closed, done, trend)
+            self.on_closed(ticks)
+            ticks.release()
             # A continued series may already have counted some of these ticks.
             added = (done.join(trend.select(SUBJECT, "t0"), SUBJECT).where("tick > t0")
                      .groupBy(SUBJECT).agg(F.sum("mentions").alias("_add")))

@@ -160,3 +160,18 @@ def test_state_does_not_grow_with_the_number_of_batches(spark, tables):
         running.handle(batch, i)
     for name in ("trend", "pending", "frontier", "_committed"):
         assert len([n for n in folder_names(spark, f"{out}/state/{name}") if n.startswith("batch_id=")]) <= 3
+
+
+def test_the_series_of_a_step_are_computed_once_for_all_rules(spark, tables):
+    plans, kept = [], spark.sparkContext._jsc.getPersistentRDDs().size()
+    running = job(spark, tables, new_folder(spark, "out"), brand_alerts=True, product_alerts=True)
+    write = running.trends.on_closed
+
+    def noted(closed):
+        plans.extend(closed.series(dense=dense)._jdf.queryExecution().toString() for dense in (True, False))
+        write(closed)
+
+    running.trends.on_closed = noted
+    running.handle(spark.createDataFrame(feed(), schemas.STATUSES), 0)
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
