@@ -14,8 +14,10 @@ without a restart.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -217,15 +219,23 @@ class StreamMonitor:
         posts = filters.filter_languages(batch)
         brand = mentions.brand_mention_rows(matching.brand_matches(posts, self.brand_terms, "whole"))
         catalog = Tables(self.spark, self.tables).catalog
-        product = mentions.listed_mention_rows(matching.name_matches(posts, catalog))
+        # The catalog may change between batches, so each keeps the products that its names stood for.
+        names = matching.products_by_name(catalog).select(F.col("normalized").alias("name"), "product_ids")
+        product = mentions.named_mention_rows(matching.name_matches(posts, catalog))
         write_batch(brand, f"{self.out}/brand_mentions", batch_id)
+        write_batch(names, f"{self.out}/product_names", batch_id)
         write_batch(product, f"{self.out}/product_mentions", batch_id)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        steps = []
         if self.settings.mentions:
-            self._write_mentions(batch, batch_id)
+            steps.append(self._write_mentions)
         if self.trends is not None:
-            self.trends.process(batch, batch_id)
+            steps.append(self.trends.process)
+        # The steps write tables of their own, so one can use the cores while the other plans its next job.
+        with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+            for done in [pool.submit(inheritable_thread_target(step), batch, batch_id) for step in steps]:
+                done.result()
 
     def finish(self, last: int | None = None) -> None:
         """Emit the last ticks of a feed that is known to be complete, up to ``last`` if it is given."""
@@ -252,5 +262,6 @@ class StreamMonitor:
 
     def mention_rows(self) -> DataFrame:
         brand = read_all(self.spark, f"{self.out}/brand_mentions", schemas.BRAND_MENTIONS)
-        product = read_all(self.spark, f"{self.out}/product_mentions", schemas.LISTED_MENTIONS)
-        return mentions.tagged_mentions(brand, mentions.unlisted(product))
+        named = read_all(self.spark, f"{self.out}/product_mentions", schemas.NAMED_MENTIONS)
+        names = read_all(self.spark, f"{self.out}/product_names", schemas.MENTIONED_NAMES)
+        return mentions.tagged_mentions(brand, mentions.unlisted(named.join(names, ["batch_id", "name"])))

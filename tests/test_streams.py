@@ -175,3 +175,10 @@ def test_the_series_of_a_step_are_computed_once_for_all_rules(spark, tables):
     running.handle(spark.createDataFrame(feed(), schemas.STATUSES), 0)
     assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
+def test_stored_mentions_do_not_repeat_the_products_of_a_name(spark, tables):
+    running = job(spark, tables, new_folder(spark, "out"), mentions=True)
+    running.handle(spark.createDataFrame(feed(), schemas.STATUSES), 0)
+    assert "product_ids" not in spark.read.parquet(f"{running.out}/product_mentions").columns
+    assert running.mention_rows().where("product_id = 1").count() > 0
